@@ -122,11 +122,13 @@ class DayKeys:
     days: int
 
     @classmethod
-    def of(cls, dim: DataFrame) -> "DayKeys":
+    def of(cls, dim: DataFrame, days: int | None = None) -> "DayKeys":
+        """Day table of a calendar. ``days`` is the number of days it covers
+        when the caller knows it; otherwise it is counted."""
         frame = dim.groupBy(F.to_date("fecha_completa").alias("fecha")).agg(
             F.min("tiempo_id").alias("primer_tiempo_id")
         )
-        return cls(frame=frame, days=frame.count())
+        return cls(frame=frame, days=frame.count() if days is None else days)
 
     def resolve(self, rows: DataFrame, ts_col: str, key_col: str, grain: str) -> DataFrame:
         """Add ``key_col``: the calendar key of ``ts_col`` at ``minute`` or ``hour`` grain."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.functions.text import is_airport_name, placeholder_zone_name
-from tripstar.operators.common import assert_unique, empty_frame, ntz, typed_select
+from tripstar.operators.common import empty_frame, ntz, typed_select
 from tripstar.schemas import (
     DIM_PAGO_FIELDS,
     DIM_PROVEEDOR_FIELDS,
@@ -65,10 +65,58 @@ def max_key(dim: DataFrame, key: str) -> int:
     return int(value or 0)
 
 
-def number_members(rows: DataFrame, spec: DimensionSpec, after: int) -> DataFrame:
-    """Give new members keys after ``after``, in natural-key order."""
-    order = Window.orderBy(spec.natural_key)
-    return rows.withColumn(spec.key, (F.row_number().over(order) + F.lit(after)).cast("long"))
+def _one_per_key(incoming: DataFrame, natural_key: str) -> DataFrame:
+    """``incoming`` with a guard that fails the job if a natural key repeats.
+
+    The check runs inside the same plan (a window over the small change set),
+    so it costs no extra job.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy(natural_key))
+    guard = F.when(
+        n > 1,
+        F.raise_error(F.concat(F.lit(f"{natural_key} repeats in the upsert input: "),
+                               F.col(natural_key).cast("string"))),
+    )
+    return incoming.withColumn("_guard", guard).where(F.col("_guard").isNull()).drop("_guard")
+
+
+def _with_new_keys(dim: DataFrame, new: DataFrame, spec: DimensionSpec, at: datetime) -> DataFrame:
+    """New members keyed above the dimension's highest key, in natural-key order.
+
+    The highest key is taken with a window over the union of the (small)
+    dimension and the new members, so no value travels through the driver.
+    """
+    stamp = ntz(at)
+    cols = new.columns
+    old_keys = dim.select(
+        F.col(spec.key).cast("long").alias("_k"),
+        *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in cols],
+    )
+    new_rows = new.select(F.lit(None).cast("long").alias("_k"), *cols)
+    keyed = (
+        old_keys.unionByName(new_rows)
+        .withColumn("_top", F.coalesce(F.max("_k").over(Window.partitionBy(F.lit(1))), F.lit(0)))
+        .where(F.col("_k").isNull())
+        .withColumn(
+            spec.key,
+            (F.col("_top") + F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(spec.natural_key))).cast("long"),
+        )
+        .withColumns({"creacion_fecha": stamp, "actualizacion_fecha": stamp})
+    )
+    return typed_select(keyed, spec.fields)
+
+
+def new_dimension(incoming: DataFrame, spec: DimensionSpec, at: datetime) -> DataFrame:
+    """A first load: every incoming member keyed 1..n in natural-key order.
+
+    Equal to ``upsert`` into an empty dimension, without the merge. The
+    incoming rows must hold each natural key once (the job fails otherwise).
+    """
+    stamp = ntz(at)
+    keyed = _one_per_key(incoming, spec.natural_key).withColumn(
+        spec.key, F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(spec.natural_key)).cast("long")
+    ).withColumns({"creacion_fecha": stamp, "actualizacion_fecha": stamp})
+    return typed_select(keyed, spec.fields)
 
 
 def upsert(
@@ -85,11 +133,11 @@ def upsert(
     included. ``actualizacion_fecha`` moves to ``at`` only when one of those
     values really changes (two NULLs are equal). New members get keys above
     the current maximum and both audit columns set to ``at``. ``incoming``
-    must hold each natural key once.
+    must hold each natural key once; the job fails otherwise.
     """
     cols = spec.update_cols if update_cols is None else update_cols
     nk = spec.natural_key
-    assert_unique(incoming, [nk], "upsert input")
+    incoming = _one_per_key(incoming, nk)
     stamp = ntz(at)
     inc = incoming.select(
         F.col(nk), F.lit(True).alias("_present"), *[F.col(c).alias(f"_new_{c}") for c in cols]
@@ -114,12 +162,8 @@ def insert_missing(
 
     With ``only_new`` the result holds the new members alone.
     """
-    stamp = ntz(at)
     new = incoming.join(dim.select(spec.natural_key), spec.natural_key, "left_anti")
-    numbered = number_members(new, spec, max_key(dim, spec.key)).withColumns(
-        {"creacion_fecha": stamp, "actualizacion_fecha": stamp}
-    )
-    numbered = typed_select(numbered, spec.fields)
+    numbered = _with_new_keys(dim, new, spec, at)
     return numbered if only_new else dim.unionByName(numbered)
 
 
@@ -171,11 +215,13 @@ def inferred_zone_members(dim: DataFrame, trips: DataFrame, at: datetime) -> Dat
 
 
 def load_zone_dimension(
-    dim: DataFrame, lookup: DataFrame, trips: DataFrame | None, at: datetime
+    dim: DataFrame | None, lookup: DataFrame, trips: DataFrame | None, at: datetime
 ) -> DataFrame:
-    """Upsert the lookup into the zone dimension (names and boroughs only),
-    then add placeholders for every zone the trips use."""
-    seeded = upsert(dim, zone_members(lookup), ZONES, at)
+    """Upsert the lookup into the zone dimension (names and boroughs only; a
+    first load when ``dim`` is None), then add placeholders for every zone the
+    trips use."""
+    rows = zone_members(lookup)
+    seeded = new_dimension(rows, ZONES, at) if dim is None else upsert(dim, rows, ZONES, at)
     if trips is None:
         return seeded
     return add_placeholder_zones(seeded, trips, at)
@@ -250,13 +296,17 @@ def load_code_dimensions(
     """Upsert the payment, vendor and rate code lists into their dimensions.
 
     ``dims`` maps ``dim_pago``, ``dim_proveedor`` and ``dim_tarifa`` to their
-    current contents (empty frames for a first load).
+    current contents; a missing entry means a first load.
     """
-    return {
-        "dim_pago": upsert(dims["dim_pago"], payment_members(members), PAYMENTS, at),
-        "dim_proveedor": upsert(dims["dim_proveedor"], vendor_members(members), VENDORS, at),
-        "dim_tarifa": upsert(dims["dim_tarifa"], rate_members(members), RATES, at),
-    }
+    out = {}
+    for name, spec, rows in (
+        ("dim_pago", PAYMENTS, payment_members(members)),
+        ("dim_proveedor", VENDORS, vendor_members(members)),
+        ("dim_tarifa", RATES, rate_members(members)),
+    ):
+        current = dims.get(name)
+        out[name] = new_dimension(rows, spec, at) if current is None else upsert(current, rows, spec, at)
+    return out
 
 
 def add_lenient_vendors(vendors: DataFrame, at: datetime) -> DataFrame:
