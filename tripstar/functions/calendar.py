@@ -57,9 +57,20 @@ def calendar_columns(ts: Column) -> dict[str, Column]:
     }
 
 
+def seconds_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def elapsed_seconds(start: Column, end: Column) -> Column:
+    """Wall-clock seconds from start to end, from whole days and seconds of
+    the day; no time zone (and so no daylight-saving gap) is involved."""
+    days = F.datediff(F.to_date(end), F.to_date(start)).cast("long")
+    return days * 86400 + (seconds_of_day(end) - seconds_of_day(start)).cast("long")
+
+
 def elapsed_minutes(start: Column, end: Column) -> Column:
     """Whole minutes from start to end, truncated toward zero; negative when end is earlier.
 
     Returned as BIGINT so a caller can check that it fits the fact's INT column.
     """
-    return F.timestamp_diff("MINUTE", start, end).cast("long")
+    return (elapsed_seconds(start, end) / 60).cast("long")

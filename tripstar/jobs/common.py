@@ -134,3 +134,145 @@ def loaded_warehouse(
 
 def stored_dimensions(wh: Warehouse) -> dict[str, DataFrame]:
     return {t: wh.table(t) for t in ("dim_tiempo", "dim_ubicacion", "dim_pago", "dim_proveedor", "dim_tarifa")}
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL over the input tables (registered as views by their names) that
+# states what the load jobs return. Tests compare the jobs with it. Load time
+# is DEFAULT_LOAD_TIME and the calendar covers 2019-01-01 to 2019-06-30.
+
+
+def rounded_mean_sql(total: str, count: str, scale: int, precision: int) -> str:
+    """total / count rounded half away from zero to ``scale`` places, exactly (DuckDB)."""
+    return (
+        f"CAST(CASE WHEN {count} > 0 THEN sign({total}) * "
+        f"((abs(CAST({total} * {10**scale} AS HUGEINT)) * 2 + {count}) // (2 * {count})) "
+        f"* CAST({1 / 10**scale:.{scale}f} AS DECIMAL({scale + 1},{scale})) END AS DECIMAL({precision},{scale}))"
+    )
+
+
+def outcomes_sql(
+    rules: str,
+    stage: str = "trip_records",
+    start: str = "2019-01-01 00:00:00",
+    end: str = "TIMESTAMP '2019-07-01 00:00:00'",
+    zone_ids: str = "SELECT CAST(LocationID AS INTEGER) AS id FROM zone_lookup",
+    codes: str = "code_members",
+    extra_filter: str = "",
+) -> str:
+    """CTEs ``outcomes`` and ``facts`` of one load (DuckDB).
+
+    ``end`` is an SQL expression for the first minute after the calendar (it
+    may refer to stage columns), ``zone_ids`` lists the zone lookup's ids and
+    ``codes`` names a relation shaped like code_members.
+    """
+    lenient = rules == "lenient"
+    grain = "hour" if lenient else "minute"
+    vendor_extra = " UNION SELECT 0 UNION SELECT 4" if lenient else ""
+    rate_extra = " UNION SELECT 99" if lenient else ""
+    vendor_cond = " AND VendorID IS NOT NULL" if lenient else ""
+    pay = "COALESCE(CAST(payment_type AS INTEGER), 5)" if lenient else "CAST(payment_type AS INTEGER)"
+    rate = "COALESCE(CAST(RatecodeID AS INTEGER), 99)" if lenient else "CAST(RatecodeID AS INTEGER)"
+    surcharge = "COALESCE(extra, 0)" if lenient else "COALESCE(extra, 0) + COALESCE(congestion_surcharge, 0)"
+    flag = "COALESCE(store_and_fwd_flag, 'N')" if lenient else "store_and_fwd_flag"
+
+    def key(ts: str) -> str:
+        return (
+            f"CASE WHEN {ts} >= TIMESTAMP '{start}' AND {ts} < {end} "
+            f"THEN CAST(date_diff('minute', TIMESTAMP '{start}', date_trunc('{grain}', {ts})) + 1 AS BIGINT) END"
+        )
+
+    money = ["d", "fare", "recargo", "mta", "tip", "tolls", "impr", "total"]
+    out_of_range = " OR ".join(f"abs({m}) >= 1000000" for m in money)
+    return f"""
+zone_ids AS (
+  {zone_ids}
+  UNION SELECT CAST(PULocationID AS INTEGER) FROM {stage} WHERE PULocationID IS NOT NULL
+  UNION SELECT CAST(DOLocationID AS INTEGER) FROM {stage} WHERE DOLocationID IS NOT NULL),
+vendor_ids AS (SELECT DISTINCT code AS id FROM {codes} WHERE dimension = 'vendor'{vendor_extra}),
+payment_ids AS (SELECT DISTINCT code AS id FROM {codes} WHERE dimension = 'payment'),
+rate_ids AS (SELECT DISTINCT code AS id FROM {codes} WHERE dimension = 'rate'{rate_extra}),
+eligible AS (
+  SELECT * FROM {stage}
+  WHERE procesado = false AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+    AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL{vendor_cond}{extra_filter}),
+measured AS (
+  SELECT stage_id, archivo_origen, tpep_pickup_datetime,
+    {key('tpep_pickup_datetime')} AS tiempo_recogida_id,
+    {key('tpep_dropoff_datetime')} AS tiempo_destino_id,
+    CAST(PULocationID AS INTEGER) AS pickup_location_id,
+    CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+    CAST(VendorID AS INTEGER) AS vendor_id,
+    {pay} AS payment_type,
+    {rate} AS rate_code_id,
+    CAST(trunc(date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60.0) AS BIGINT) AS dur,
+    COALESCE(trip_distance, 0) AS d, COALESCE(fare_amount, 0) AS fare, {surcharge} AS recargo,
+    COALESCE(mta_tax, 0) AS mta, COALESCE(tip_amount, 0) AS tip, COALESCE(tolls_amount, 0) AS tolls,
+    COALESCE(improvement_surcharge, 0) AS impr, COALESCE(total_amount, 0) AS total,
+    COALESCE(passenger_count, 1) AS pax, {flag} AS flag
+  FROM eligible),
+outcomes AS (
+  SELECT *, CASE
+    WHEN tiempo_recogida_id IS NULL OR tiempo_destino_id IS NULL THEN 'time'
+    WHEN pickup_location_id NOT IN (SELECT id FROM zone_ids) OR dropoff_location_id NOT IN (SELECT id FROM zone_ids) THEN 'zone'
+    WHEN vendor_id IS NULL OR vendor_id NOT IN (SELECT id FROM vendor_ids) THEN 'vendor'
+    WHEN payment_type IS NULL OR payment_type NOT IN (SELECT id FROM payment_ids) THEN 'payment'
+    WHEN rate_code_id IS NULL OR rate_code_id NOT IN (SELECT id FROM rate_ids) THEN 'rate'
+    WHEN {out_of_range} OR pax NOT BETWEEN 0 AND 255 OR dur NOT BETWEEN -2147483648 AND 2147483647 THEN 'range'
+  END AS reason
+  FROM measured),
+facts AS (
+  SELECT stage_id, tiempo_recogida_id, tiempo_destino_id, pickup_location_id, dropoff_location_id,
+    vendor_id, payment_type, rate_code_id, CAST(dur AS INTEGER) AS duracion_minutos,
+    CAST(d AS DECIMAL(8,2)) AS distancia_millas, CAST(fare AS DECIMAL(8,2)) AS tarifa_base_usd,
+    CAST(recargo AS DECIMAL(8,2)) AS recargo_usd, CAST(mta AS DECIMAL(8,2)) AS impuesto_mta_usd,
+    CAST(tip AS DECIMAL(8,2)) AS propina_usd, CAST(tolls AS DECIMAL(8,2)) AS peaje_usd,
+    CAST(impr AS DECIMAL(8,2)) AS mejora_recargo_usd, CAST(total AS DECIMAL(8,2)) AS monto_total_usd,
+    CAST(pax AS INTEGER) AS pasajeros_cantidad, flag AS store_and_fwd_flag,
+    tpep_pickup_datetime AS pickup_ts
+  FROM outcomes WHERE reason IS NULL)"""
+
+
+# CTEs ``outcomes`` (every eligible row with its reason, NULL when loaded)
+# and ``facts`` (loaded rows with natural codes, plus ``pickup_ts``) of one
+# load over trip_records with the strict or the lenient rules.
+STRICT_LOAD_CTES = outcomes_sql("strict")
+LENIENT_LOAD_CTES = outcomes_sql("lenient")
+
+FACT_VIEW_SELECT = """SELECT stage_id, tiempo_recogida_id, tiempo_destino_id, pickup_location_id,
+  dropoff_location_id, vendor_id, payment_type, rate_code_id, duracion_minutos, distancia_millas,
+  tarifa_base_usd, recargo_usd, impuesto_mta_usd, propina_usd, peaje_usd, mejora_recargo_usd,
+  monto_total_usd, pasajeros_cantidad, store_and_fwd_flag FROM facts"""
+
+# Vendor names of the lenient load: latest listed name per vendor code, plus
+# the two vendors the lenient rules add.
+LENIENT_VENDOR_NAMES_CTE = """vendor_names AS (
+  SELECT vendor_id, proveedor_nombre FROM (
+    SELECT CAST(code AS INTEGER) AS vendor_id, name AS proveedor_nombre,
+      row_number() OVER (PARTITION BY code ORDER BY listed_at DESC, member_id DESC) AS rn
+    FROM code_members WHERE dimension = 'vendor') WHERE rn = 1
+  UNION ALL SELECT 0, 'Proveedor Desconocido' WHERE 0 NOT IN (SELECT code FROM code_members WHERE dimension = 'vendor')
+  UNION ALL SELECT 4, 'Otro Proveedor' WHERE 4 NOT IN (SELECT code FROM code_members WHERE dimension = 'vendor'))"""
+
+# Zone names and borough of the lenient load's zone dimension: the lookup plus
+# placeholders for the staged zones it lacks; ``es_aeropuerto`` by name.
+ZONE_NAMES_CTE = """zone_names AS (
+  SELECT CAST(LocationID AS INTEGER) AS location_id, Zone AS zona, Borough AS distrito,
+    COALESCE(strip_accents(lower(Zone)) LIKE '%airport%', false) AS es_aeropuerto
+  FROM zone_lookup
+  UNION ALL
+  SELECT id, 'Zona ' || CAST(id AS VARCHAR), 'Desconocido', false FROM (
+    SELECT CAST(PULocationID AS INTEGER) AS id FROM trip_records WHERE PULocationID IS NOT NULL
+    UNION SELECT CAST(DOLocationID AS INTEGER) FROM trip_records WHERE DOLocationID IS NOT NULL)
+  WHERE id NOT IN (SELECT LocationID FROM zone_lookup))"""
+
+# Latest listed name of every payment and rate code (rate 99 added, as the
+# lenient load does).
+CODE_NAMES_CTE = """latest_names AS (
+  SELECT dimension, CAST(code AS INTEGER) AS code, name FROM (
+    SELECT dimension, code, name,
+      row_number() OVER (PARTITION BY dimension, code ORDER BY listed_at DESC, member_id DESC) AS rn
+    FROM code_members) WHERE rn = 1
+  UNION ALL SELECT 'rate', 99, 'Desconocido'
+  WHERE 99 NOT IN (SELECT code FROM code_members WHERE dimension = 'rate'))"""

@@ -9,7 +9,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.jobs.common import loaded_warehouse, new_warehouse, trip_star
+from tripstar.jobs.common import (
+    FACT_VIEW_SELECT,
+    LENIENT_LOAD_CTES,
+    STRICT_LOAD_CTES,
+    loaded_warehouse,
+    new_warehouse,
+    outcomes_sql,
+    trip_star,
+)
 from tripstar.jobs.ingest import RELOAD_TIME, default_reload_file
 from tripstar.operators.calendar_dim import DayKeys, build_time_dimension, file_month_range
 from tripstar.operators.loader import (
@@ -188,3 +196,89 @@ def file_reload_retire_facts(
     loading.add_zones_for(wh, wh.stage(), reload_at)
     loading.load_pending(wh, STRICT, reload_at)
     return wh.facts()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+FACT_LOAD_STRICT_SQL = f"WITH {STRICT_LOAD_CTES}\n{FACT_VIEW_SELECT}"
+FACT_LOAD_LENIENT_SQL = f"WITH {LENIENT_LOAD_CTES}\n{FACT_VIEW_SELECT}"
+FACT_REJECTS_STRICT_SQL = f"WITH {STRICT_LOAD_CTES}\nSELECT stage_id, reason FROM outcomes WHERE reason IS NOT NULL"
+FACT_REJECTS_LENIENT_SQL = f"WITH {LENIENT_LOAD_CTES}\nSELECT stage_id, reason FROM outcomes WHERE reason IS NOT NULL"
+FACT_LOAD_RESTART_SQL = FACT_LOAD_STRICT_SQL
+
+STRICT_ELIGIBLE_ROWS_SQL = f"WITH {STRICT_LOAD_CTES}\nSELECT stage_id FROM eligible"
+LENIENT_ELIGIBLE_ROWS_SQL = f"WITH {LENIENT_LOAD_CTES}\nSELECT stage_id FROM eligible"
+
+PICKUP_WINDOW_BATCH_SQL = f"""WITH {LENIENT_LOAD_CTES}
+SELECT stage_id FROM eligible
+WHERE tpep_pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2019-01-02 00:00:00'
+ORDER BY stage_id LIMIT 20"""
+
+
+def _measures_sql(ctes: str) -> str:
+    money = ["d", "fare", "recargo", "mta", "tip", "tolls", "impr", "total"]
+    names = ["distancia_millas", "tarifa_base_usd", "recargo_usd", "impuesto_mta_usd", "propina_usd",
+             "peaje_usd", "mejora_recargo_usd", "monto_total_usd"]
+    cols = ", ".join(f"TRY_CAST({m} AS DECIMAL(10,2)) AS {n}" for m, n in zip(money, names))
+    return (f"WITH {ctes}\nSELECT stage_id, CAST(dur AS INTEGER) AS duracion_minutos, {cols}, "
+            f"CAST(pax AS INTEGER) AS pasajeros_cantidad, flag AS store_and_fwd_flag FROM measured")
+
+
+MEASURES_STRICT_SQL = _measures_sql(STRICT_LOAD_CTES)
+MEASURES_LENIENT_SQL = _measures_sql(LENIENT_LOAD_CTES)
+
+DEFAULT_CODES_SQL = f"WITH {LENIENT_LOAD_CTES}\nSELECT stage_id, payment_type, rate_code_id FROM measured"
+
+CONFORM_TO_FACT_TYPES_SQL = f"""WITH {STRICT_LOAD_CTES}
+SELECT stage_id, fact_column FROM (
+  SELECT stage_id, 'duracion_minutos' AS fact_column FROM measured WHERE dur NOT BETWEEN -2147483648 AND 2147483647
+  UNION ALL SELECT stage_id, 'distancia_millas' FROM measured WHERE abs(d) >= 1000000
+  UNION ALL SELECT stage_id, 'tarifa_base_usd' FROM measured WHERE abs(fare) >= 1000000
+  UNION ALL SELECT stage_id, 'recargo_usd' FROM measured WHERE abs(recargo) >= 1000000
+  UNION ALL SELECT stage_id, 'impuesto_mta_usd' FROM measured WHERE abs(mta) >= 1000000
+  UNION ALL SELECT stage_id, 'propina_usd' FROM measured WHERE abs(tip) >= 1000000
+  UNION ALL SELECT stage_id, 'peaje_usd' FROM measured WHERE abs(tolls) >= 1000000
+  UNION ALL SELECT stage_id, 'mejora_recargo_usd' FROM measured WHERE abs(impr) >= 1000000
+  UNION ALL SELECT stage_id, 'monto_total_usd' FROM measured WHERE abs(total) >= 1000000
+  UNION ALL SELECT stage_id, 'pasajeros_cantidad' FROM measured WHERE pax NOT BETWEEN 0 AND 255)"""
+
+STRICT_BATCH_DRAIN_SQL = f"""WITH {STRICT_LOAD_CTES},
+batches AS (SELECT stage_id, CAST(1 + (row_number() OVER (ORDER BY stage_id) - 1) // 10000 AS INTEGER) AS batch_id
+            FROM eligible)
+{FACT_VIEW_SELECT.replace("FROM facts", ", batch_id FROM facts JOIN batches USING (stage_id)")}"""
+
+MARK_PROCESSED_LEDGER_SQL = f"""WITH {STRICT_LOAD_CTES}
+SELECT stage_id, CAST(1 AS INTEGER) AS batch_id,
+  CASE WHEN reason IS NULL THEN 'loaded' ELSE 'rejected' END AS outcome,
+  TIMESTAMP '2019-07-01 00:00:00' AS fecha_procesamiento
+FROM outcomes"""
+
+
+def _reconciliation_sql(rules: str, ctes: str) -> str:
+    return f"""(WITH {ctes}
+SELECT '{rules}' AS loader, outcome, CAST(count(*) AS BIGINT) AS rows FROM (
+  SELECT CASE WHEN reason IS NULL THEN 'loaded' ELSE 'rejected:' || reason END AS outcome FROM outcomes
+  UNION ALL
+  SELECT CASE WHEN procesado IS NULL OR procesado THEN 'processed_before' ELSE 'pending' END
+  FROM trip_records WHERE stage_id NOT IN (SELECT stage_id FROM eligible))
+GROUP BY 1, 2)"""
+
+
+LOAD_OUTCOME_RECONCILIATION_SQL = (
+    _reconciliation_sql("strict", STRICT_LOAD_CTES) + "\nUNION ALL\n" + _reconciliation_sql("lenient", LENIENT_LOAD_CTES)
+)
+
+LENIENT_DAILY_BATCH_SQL = f"""WITH {LENIENT_LOAD_CTES},
+batch AS (
+  SELECT stage_id FROM eligible
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2019-01-01 00:00:00' AND tpep_pickup_datetime < TIMESTAMP '2019-01-02 00:00:00'
+  ORDER BY stage_id LIMIT 20)
+{FACT_VIEW_SELECT} WHERE stage_id IN (SELECT stage_id FROM batch)"""
+
+# Month by month: a row of file k resolves times against a calendar that
+# ends with the month named by its file.
+INCREMENTAL_MONTH_LOAD_SQL = "WITH " + outcomes_sql(
+    "strict",
+    end="(strptime(regexp_extract(archivo_origen, '(\\d{4}-\\d{2})', 1) || '-01', '%Y-%m-%d') + INTERVAL 1 MONTH)",
+    extra_filter=" AND regexp_extract(archivo_origen, '(\\d{4}-\\d{2})', 1) <> ''",
+) + "\n" + FACT_VIEW_SELECT

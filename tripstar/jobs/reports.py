@@ -8,7 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripstar.jobs.common import trip_star
+from tripstar.jobs.common import (
+    CODE_NAMES_CTE,
+    FACT_VIEW_SELECT,
+    LENIENT_LOAD_CTES,
+    LENIENT_VENDOR_NAMES_CTE,
+    ZONE_NAMES_CTE,
+    rounded_mean_sql,
+    trip_star,
+)
 from tripstar.operators import reports
 from tripstar.operators.loader import LENIENT
 
@@ -77,3 +85,128 @@ def fact_preview(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` lenient facts by stage_id."""
     star = trip_star(spark, sf_dir, LENIENT)
     return star.facts.orderBy("stage_id").limit(n)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VENDOR_SUMMARY_SQL = f"""
+WITH {LENIENT_LOAD_CTES}, {LENIENT_VENDOR_NAMES_CTE},
+per AS (
+  SELECT v.proveedor_nombre, count(*) AS n, sum(f.monto_total_usd) AS s
+  FROM facts f JOIN vendor_names v USING (vendor_id) GROUP BY 1)
+SELECT proveedor_nombre, CAST(n AS BIGINT) AS total_viajes,
+  {rounded_mean_sql('s', 'n', 2, 12)} AS tarifa_promedio
+FROM per ORDER BY total_viajes DESC, proveedor_nombre
+"""
+
+DEMAND_BY_HOUR_WEEKDAY_SQL = f"""
+WITH {LENIENT_LOAD_CTES}
+SELECT CAST(isodow(pickup_ts) AS INTEGER) AS dia_semana, dayname(pickup_ts) AS nombre_dia_semana,
+  CAST(hour(pickup_ts) AS INTEGER) AS hora, CAST(count(*) AS BIGINT) AS viajes,
+  CAST(sum(monto_total_usd) AS DECIMAL(18,2)) AS ingreso
+FROM facts GROUP BY 1, 2, 3
+"""
+
+VENDOR_COMPARISON_SQL = f"""
+WITH {LENIENT_LOAD_CTES}, {LENIENT_VENDOR_NAMES_CTE},
+per AS (
+  SELECT vendor_id, count(*) AS n, sum(monto_total_usd) AS s, sum(distancia_millas) AS dist,
+    sum(CAST(duracion_minutos AS BIGINT)) AS dur
+  FROM facts GROUP BY 1)
+SELECT p.vendor_id, v.proveedor_nombre, CAST(n AS BIGINT) AS viajes,
+  CAST(s AS DECIMAL(18,2)) AS ingreso_total,
+  {rounded_mean_sql('dist', 'n', 2, 12)} AS distancia_promedio,
+  {rounded_mean_sql('dur', 'n', 2, 14)} AS duracion_promedio
+FROM per p LEFT JOIN vendor_names v USING (vendor_id)
+"""
+
+TOP_ROUTES_SQL = f"""
+WITH {LENIENT_LOAD_CTES}, {ZONE_NAMES_CTE},
+pairs AS (
+  SELECT pickup_location_id, dropoff_location_id, count(*) AS viajes, sum(monto_total_usd) AS ingreso
+  FROM facts GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY ingreso DESC, viajes DESC, pickup_location_id, dropoff_location_id) AS rango
+  FROM pairs)
+SELECT CAST(rango AS INTEGER) AS rango, r.pickup_location_id, r.dropoff_location_id,
+  zp.zona AS zona_recogida, zd.zona AS zona_destino, CAST(viajes AS BIGINT) AS viajes,
+  CAST(ingreso AS DECIMAL(18,2)) AS ingreso
+FROM ranked r
+LEFT JOIN zone_names zp ON zp.location_id = r.pickup_location_id
+LEFT JOIN zone_names zd ON zd.location_id = r.dropoff_location_id
+WHERE rango <= 10
+"""
+
+TOP_ZONES_SQL = f"""
+WITH {LENIENT_LOAD_CTES}, {ZONE_NAMES_CTE},
+per AS (SELECT pickup_location_id AS location_id, count(*) AS viajes, sum(monto_total_usd) AS ingreso
+        FROM facts GROUP BY 1),
+ranked AS (SELECT *, row_number() OVER (ORDER BY viajes DESC, location_id) AS rango FROM per)
+SELECT CAST(rango AS INTEGER) AS rango, r.location_id, z.zona, z.distrito, CAST(viajes AS BIGINT) AS viajes,
+  CAST(ingreso AS DECIMAL(18,2)) AS ingreso
+FROM ranked r LEFT JOIN zone_names z USING (location_id)
+WHERE rango <= 10
+"""
+
+PAYMENT_TIPS_SQL = f"""
+WITH {LENIENT_LOAD_CTES}, {CODE_NAMES_CTE},
+per AS (SELECT payment_type, count(*) AS n, sum(propina_usd) AS tips, sum(tarifa_base_usd) AS fares
+        FROM facts GROUP BY 1)
+SELECT p.payment_type, l.name AS metodo_pago_nombre, CAST(n AS BIGINT) AS viajes,
+  CAST(tips AS DECIMAL(18,2)) AS propinas, {rounded_mean_sql('tips', 'n', 2, 12)} AS propina_promedio,
+  CASE WHEN fares <> 0 THEN CAST(tips AS DOUBLE) / CAST(fares AS DOUBLE) END AS tasa_propina
+FROM per p LEFT JOIN latest_names l ON l.dimension = 'payment' AND l.code = p.payment_type
+"""
+
+RATE_REVENUE_SQL = f"""
+WITH {LENIENT_LOAD_CTES}, {CODE_NAMES_CTE}
+SELECT f.rate_code_id, l.name AS tarifa_tipo, CAST(count(*) AS BIGINT) AS viajes,
+  CAST(sum(monto_total_usd) AS DECIMAL(18,2)) AS ingreso
+FROM facts f LEFT JOIN latest_names l ON l.dimension = 'rate' AND l.code = f.rate_code_id
+GROUP BY 1, 2
+"""
+
+TRIPS_BY_PERIOD_SQL = f"""
+WITH {LENIENT_LOAD_CTES}
+SELECT 'month' AS grain, strftime(pickup_ts, '%Y-%m') AS periodo, CAST(count(*) AS BIGINT) AS viajes,
+  CAST(sum(monto_total_usd) AS DECIMAL(18,2)) AS ingreso FROM facts GROUP BY 1, 2
+UNION ALL
+SELECT 'day', strftime(pickup_ts, '%Y-%m-%d'), CAST(count(*) AS BIGINT),
+  CAST(sum(monto_total_usd) AS DECIMAL(18,2)) FROM facts GROUP BY 1, 2
+UNION ALL
+SELECT 'hour', strftime(pickup_ts, '%Y-%m-%d %H'), CAST(count(*) AS BIGINT),
+  CAST(sum(monto_total_usd) AS DECIMAL(18,2)) FROM facts GROUP BY 1, 2
+"""
+
+AIRPORT_TRIPS_BY_DAY_SQL = f"""
+WITH {LENIENT_LOAD_CTES}, {ZONE_NAMES_CTE},
+tagged AS (
+  SELECT CAST(pickup_ts AS DATE) AS fecha, monto_total_usd,
+    COALESCE(zp.es_aeropuerto, false) OR COALESCE(zd.es_aeropuerto, false) AS air
+  FROM facts f
+  LEFT JOIN zone_names zp ON zp.location_id = f.pickup_location_id
+  LEFT JOIN zone_names zd ON zd.location_id = f.dropoff_location_id)
+SELECT fecha, CAST(count(*) AS BIGINT) AS viajes, CAST(count(*) FILTER (WHERE air) AS BIGINT) AS viajes_aeropuerto,
+  CAST(COALESCE(sum(monto_total_usd) FILTER (WHERE air), 0) AS DECIMAL(18,2)) AS ingreso_aeropuerto
+FROM tagged GROUP BY 1
+"""
+
+WEEKEND_DEMAND_COMPARISON_SQL = f"""
+WITH {LENIENT_LOAD_CTES},
+days AS (
+  SELECT isodow(d) >= 6 AS es_fin_semana, CAST(count(*) AS INTEGER) AS dias
+  FROM (SELECT unnest(generate_series(DATE '2019-01-01', DATE '2019-06-30', INTERVAL 1 DAY)) AS d)
+  GROUP BY 1),
+trips AS (
+  SELECT isodow(pickup_ts) >= 6 AS es_fin_semana, count(*) AS n, sum(monto_total_usd) AS s
+  FROM facts GROUP BY 1)
+SELECT d.es_fin_semana, d.dias, CAST(COALESCE(t.n, 0) AS BIGINT) AS viajes,
+  CAST(COALESCE(t.n, 0) AS DOUBLE) / CAST(d.dias AS DOUBLE) AS viajes_por_dia,
+  {rounded_mean_sql('t.s', 'COALESCE(t.n, 0)', 2, 12)} AS monto_promedio
+FROM days d LEFT JOIN trips t USING (es_fin_semana)
+"""
+
+FACT_PREVIEW_SQL = f"""
+WITH {LENIENT_LOAD_CTES}
+{FACT_VIEW_SELECT} ORDER BY stage_id LIMIT 5
+"""
