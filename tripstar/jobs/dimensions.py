@@ -122,3 +122,102 @@ def dimension_audit_stamps(
     for t in (t2, t3):
         wh.publish("dim_ubicacion", dims.apply_zone_changes(wh.table("dim_ubicacion"), feed, t))
     return wh.table("dim_ubicacion").select("location_id", "creacion_fecha", "actualizacion_fecha")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_AIRPORT = "COALESCE(strip_accents(lower({z})) LIKE '%airport%', false)"
+
+ZONE_DIMENSION_SEED_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY LocationID) AS BIGINT) AS ubicacion_id,
+  CAST(LocationID AS INTEGER) AS location_id, Zone AS zona, Borough AS distrito, service_zone AS servicio_zona,
+  {_AIRPORT.format(z='Zone')} AS es_aeropuerto
+FROM zone_lookup"""
+
+
+def _placeholders_sql(trip_filter: str, key_base: str, exclude: str) -> str:
+    return f"""SELECT CAST({key_base} + row_number() OVER (ORDER BY id) AS BIGINT) AS ubicacion_id, id AS location_id,
+  'Zona ' || CAST(id AS VARCHAR) AS zona, 'Desconocido' AS distrito, CAST(NULL AS VARCHAR) AS servicio_zona,
+  false AS es_aeropuerto
+FROM (SELECT DISTINCT id FROM (
+        SELECT CAST(PULocationID AS INTEGER) AS id FROM trip_records WHERE {trip_filter}
+        UNION ALL SELECT CAST(DOLocationID AS INTEGER) FROM trip_records WHERE {trip_filter})
+      WHERE id IS NOT NULL AND id NOT IN ({exclude}))"""
+
+
+ZONE_INFERRED_MEMBERS_SQL = _placeholders_sql(
+    "true", "(SELECT count(*) FROM zone_lookup)", "SELECT LocationID FROM zone_lookup"
+)
+ZONE_DIMENSION_LOAD_SQL = f"{ZONE_DIMENSION_SEED_SQL}\nUNION ALL\n{ZONE_INFERRED_MEMBERS_SQL}"
+
+LATEST_ZONE_CHANGES_CTE = """changes AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY LocationID ORDER BY updated_at DESC, update_id DESC) AS rn
+                 FROM zone_updates) WHERE rn = 1)"""
+
+ZONE_DIMENSION_UPSERT_SQL = f"""WITH loaded AS ({ZONE_DIMENSION_LOAD_SQL}), {LATEST_ZONE_CHANGES_CTE}
+SELECT l.ubicacion_id, l.location_id,
+  CASE WHEN c.LocationID IS NOT NULL THEN c.Zone ELSE l.zona END AS zona,
+  CASE WHEN c.LocationID IS NOT NULL THEN c.Borough ELSE l.distrito END AS distrito,
+  l.servicio_zona, l.es_aeropuerto
+FROM loaded l LEFT JOIN changes c ON c.LocationID = l.location_id
+UNION ALL
+SELECT CAST((SELECT max(ubicacion_id) FROM loaded) + row_number() OVER (ORDER BY LocationID) AS BIGINT),
+  CAST(LocationID AS INTEGER), Zone, Borough, service_zone, {_AIRPORT.format(z='Zone')}
+FROM changes WHERE LocationID NOT IN (SELECT location_id FROM loaded)"""
+
+
+def _code_versions_sql(dimension: str) -> str:
+    return f"""(SELECT f.code, l.name, f.description, f.electronic FROM
+  (SELECT *, row_number() OVER (PARTITION BY code ORDER BY listed_at, member_id) AS rn
+   FROM code_members WHERE dimension = '{dimension}') f
+  JOIN (SELECT *, row_number() OVER (PARTITION BY code ORDER BY listed_at DESC, member_id DESC) AS rn
+        FROM code_members WHERE dimension = '{dimension}') l ON l.code = f.code AND l.rn = 1
+  WHERE f.rn = 1)"""
+
+
+PAYMENT_DIMENSION_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY code) AS BIGINT) AS pago_id,
+  CAST(code AS INTEGER) AS payment_type, name AS metodo_pago_nombre, COALESCE(electronic, false) AS es_electronico
+FROM {_code_versions_sql('payment')}"""
+
+VENDOR_DIMENSION_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY code) AS BIGINT) AS proveedor_id,
+  CAST(code AS INTEGER) AS vendor_id, name AS proveedor_nombre
+FROM {_code_versions_sql('vendor')}"""
+
+RATE_DIMENSION_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY code) AS BIGINT) AS tarifa_id,
+  CAST(code AS INTEGER) AS rate_code_id, name AS tarifa_tipo, description AS tarifa_descripcion
+FROM {_code_versions_sql('rate')}"""
+
+CODE_DIMENSIONS_LOAD_SQL = f"""SELECT 'payment' AS dimension, payment_type AS code, metodo_pago_nombre AS name,
+  CAST(NULL AS VARCHAR) AS description, es_electronico AS electronic, pago_id AS surrogate_id FROM ({PAYMENT_DIMENSION_SQL})
+UNION ALL SELECT 'vendor', vendor_id, proveedor_nombre, NULL, NULL, proveedor_id FROM ({VENDOR_DIMENSION_SQL})
+UNION ALL SELECT 'rate', rate_code_id, tarifa_tipo, tarifa_descripcion, NULL, tarifa_id FROM ({RATE_DIMENSION_SQL})"""
+
+INSERT_MISSING_VENDORS_SQL = f"""WITH v AS ({VENDOR_DIMENSION_SQL}),
+extra AS (SELECT * FROM (VALUES (0, 'Proveedor Desconocido'), (4, 'Otro Proveedor')) AS t(vendor_id, proveedor_nombre)
+          WHERE vendor_id NOT IN (SELECT vendor_id FROM v))
+SELECT * FROM v
+UNION ALL
+SELECT CAST((SELECT COALESCE(max(proveedor_id), 0) FROM v) + row_number() OVER (ORDER BY vendor_id) AS BIGINT),
+  CAST(vendor_id AS INTEGER), proveedor_nombre FROM extra"""
+
+SURROGATE_KEY_ASSIGNMENT_SQL = f"""WITH seed AS ({ZONE_DIMENSION_SEED_SQL}),
+first_run AS (
+  SELECT location_id, ubicacion_id FROM seed
+  UNION ALL
+  SELECT location_id, ubicacion_id FROM ({_placeholders_sql(
+      "month(tpep_pickup_datetime) = 1", "(SELECT count(*) FROM zone_lookup)", "SELECT LocationID FROM zone_lookup")})),
+final_run AS (
+  SELECT location_id, ubicacion_id FROM first_run
+  UNION ALL
+  SELECT location_id, ubicacion_id FROM ({_placeholders_sql(
+      "true", "(SELECT max(ubicacion_id) FROM first_run)", "SELECT location_id FROM first_run")}))
+SELECT f.location_id, CAST(fr.ubicacion_id AS BIGINT) AS first_key, CAST(f.ubicacion_id AS BIGINT) AS final_key
+FROM final_run f LEFT JOIN first_run fr USING (location_id)"""
+
+DIMENSION_AUDIT_STAMPS_SQL = f"""WITH loaded AS ({ZONE_DIMENSION_LOAD_SQL}), {LATEST_ZONE_CHANGES_CTE}
+SELECT l.location_id, TIMESTAMP '2019-07-01 00:00:00' AS creacion_fecha,
+  CASE WHEN c.LocationID IS NOT NULL AND (l.zona IS DISTINCT FROM c.Zone OR l.distrito IS DISTINCT FROM c.Borough)
+       THEN TIMESTAMP '2019-07-02 00:00:00' ELSE TIMESTAMP '2019-07-01 00:00:00' END AS actualizacion_fecha
+FROM loaded l LEFT JOIN changes c ON c.LocationID = l.location_id
+UNION ALL
+SELECT CAST(LocationID AS INTEGER), TIMESTAMP '2019-07-02 00:00:00', TIMESTAMP '2019-07-02 00:00:00'
+FROM changes WHERE LocationID NOT IN (SELECT location_id FROM loaded)"""

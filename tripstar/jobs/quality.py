@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.jobs.common import loaded_warehouse, stored_dimensions
+from tripstar.jobs.common import STRICT_LOAD_CTES, loaded_warehouse, rounded_mean_sql, stored_dimensions
 from tripstar.operators import quality
 from tripstar.operators.loader import STRICT
 from tripstar.plans.warehouse import Warehouse
@@ -111,3 +111,80 @@ def validation_report(wh: Warehouse) -> DataFrame:
 def load_validation_report(spark: SparkSession, sf_dir: str, at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """All post-load checks of a strict load in one report."""
     return validation_report(_strict_warehouse(spark, sf_dir, at))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LABELS = {
+    "time": "Viajes sin tiempo de recogida válido:",
+    "zone": "Viajes sin ubicación de recogida válida:",
+    "distance": "Distancia promedio (millas):",
+    "duration": "Duración promedio (minutos):",
+    "total": "Monto total promedio ($):",
+}
+
+_BACKLOG_BODY = """SELECT CAST((SELECT count(*) FROM facts) AS BIGINT) AS total_hechos,
+  CAST((SELECT count(*) FROM trip_records WHERE procesado = false AND tpep_pickup_datetime IS NOT NULL
+          AND tpep_dropoff_datetime IS NOT NULL AND stage_id NOT IN (SELECT stage_id FROM eligible)) AS BIGINT) AS backlog"""
+BACKLOG_COUNT_SQL = f"WITH {STRICT_LOAD_CTES}\n{_BACKLOG_BODY}"
+
+_ORPHANS_BODY = f"""SELECT '{_LABELS['time']}' AS mensaje,
+  CAST(count(*) FILTER (WHERE tiempo_recogida_id IS NULL OR tiempo_recogida_id NOT BETWEEN 1 AND 260640) AS BIGINT) AS cantidad
+FROM facts
+UNION ALL
+SELECT '{_LABELS['zone']}', CAST(count(*) FILTER (WHERE pickup_location_id NOT IN (SELECT id FROM zone_ids)) AS BIGINT)
+FROM facts"""
+ORPHAN_REPORT_SQL = f"WITH {STRICT_LOAD_CTES}\n{_ORPHANS_BODY}"
+
+_METRICS_BODY = f"""SELECT '{_LABELS['distance']}' AS metrica, CAST({rounded_mean_sql('d', 'n', 6, 16)} AS DECIMAL(16,6)) AS valor FROM m
+UNION ALL SELECT '{_LABELS['duration']}', CAST({rounded_mean_sql('dur', 'n', 4, 16)} AS DECIMAL(16,6)) FROM m
+UNION ALL SELECT '{_LABELS['total']}', CAST({rounded_mean_sql('t', 'n', 6, 16)} AS DECIMAL(16,6)) FROM m"""
+_METRICS_CTE = """m AS (SELECT count(*) AS n, sum(distancia_millas) AS d, sum(CAST(duracion_minutos AS BIGINT)) AS dur,
+  sum(monto_total_usd) AS t FROM facts)"""
+METRIC_REPORT_SQL = f"WITH {STRICT_LOAD_CTES}, {_METRICS_CTE}\n{_METRICS_BODY}"
+
+_ROW_COUNTS_BODY = """SELECT 'Dimensión tiempo:' AS dimension, CAST(181 * 1440 AS BIGINT) AS registros
+UNION ALL SELECT 'Dimensión ubicación:', CAST((SELECT count(*) FROM zone_ids) AS BIGINT)
+UNION ALL SELECT 'Dimensión pago:', CAST((SELECT count(*) FROM payment_ids) AS BIGINT)
+UNION ALL SELECT 'Dimensión proveedor:', CAST((SELECT count(*) FROM vendor_ids) AS BIGINT)
+UNION ALL SELECT 'Dimensión tarifa:', CAST((SELECT count(*) FROM rate_ids) AS BIGINT)
+UNION ALL SELECT 'Tabla de hechos:', CAST((SELECT count(*) FROM facts) AS BIGINT)"""
+ROW_COUNT_REPORT_SQL = f"WITH {STRICT_LOAD_CTES}\n{_ROW_COUNTS_BODY}"
+
+UNIQUE_KEY_CHECK_SQL = f"""WITH {STRICT_LOAD_CTES}
+SELECT 'stage_yellow_taxi_data' AS table_name, 'stage_id' AS key_column, CAST(stage_id AS VARCHAR) AS key_value,
+  CAST(count(*) AS BIGINT) AS occurrences
+FROM trip_records GROUP BY stage_id HAVING count(*) > 1 OR stage_id IS NULL
+UNION ALL
+SELECT 'fact_taxi_trips', 'viaje_id', CAST(stage_id AS VARCHAR), CAST(count(*) AS BIGINT)
+FROM facts GROUP BY stage_id HAVING count(*) > 1 OR stage_id IS NULL"""
+
+DOMAIN_CHECK_SQL = f"""WITH {STRICT_LOAD_CTES}
+SELECT 'fact_taxi_trips' AS table_name, 'keys_not_null' AS rule, CAST(count(*) FILTER (WHERE
+  tiempo_recogida_id IS NULL OR tiempo_destino_id IS NULL OR pickup_location_id IS NULL OR dropoff_location_id IS NULL
+  OR vendor_id IS NULL OR payment_type IS NULL OR rate_code_id IS NULL) AS BIGINT) AS violations FROM facts
+UNION ALL SELECT 'fact_taxi_trips', 'duracion_unsigned', CAST(count(*) FILTER (WHERE duracion_minutos < 0) AS BIGINT) FROM facts
+UNION ALL SELECT 'fact_taxi_trips', 'pasajeros_range', CAST(count(*) FILTER (WHERE pasajeros_cantidad NOT BETWEEN 0 AND 255) AS BIGINT) FROM facts
+UNION ALL SELECT 'fact_taxi_trips', 'flag_length', CAST(count(*) FILTER (WHERE length(store_and_fwd_flag) > 1) AS BIGINT) FROM facts
+UNION ALL SELECT 'stage_yellow_taxi_data', 'flag_length', CAST(count(*) FILTER (WHERE length(store_and_fwd_flag) > 1) AS BIGINT) FROM trip_records
+UNION ALL SELECT 'stage_yellow_taxi_data', 'passenger_range', CAST(count(*) FILTER (WHERE passenger_count NOT BETWEEN 0 AND 255) AS BIGINT) FROM trip_records"""
+
+FOREIGN_KEY_CHECK_SQL = f"""WITH {STRICT_LOAD_CTES}
+SELECT 'tiempo_recogida_id' AS fk_column, CAST(count(*) FILTER (WHERE tiempo_recogida_id IS NULL OR tiempo_recogida_id NOT BETWEEN 1 AND 260640) AS BIGINT) AS violations FROM facts
+UNION ALL SELECT 'tiempo_destino_id', CAST(count(*) FILTER (WHERE tiempo_destino_id IS NULL OR tiempo_destino_id NOT BETWEEN 1 AND 260640) AS BIGINT) FROM facts
+UNION ALL SELECT 'ubicacion_recogida_id', CAST(count(*) FILTER (WHERE pickup_location_id NOT IN (SELECT id FROM zone_ids)) AS BIGINT) FROM facts
+UNION ALL SELECT 'ubicacion_destino_id', CAST(count(*) FILTER (WHERE dropoff_location_id NOT IN (SELECT id FROM zone_ids)) AS BIGINT) FROM facts
+UNION ALL SELECT 'proveedor_id', CAST(count(*) FILTER (WHERE vendor_id NOT IN (SELECT id FROM vendor_ids)) AS BIGINT) FROM facts
+UNION ALL SELECT 'pago_id', CAST(count(*) FILTER (WHERE payment_type NOT IN (SELECT id FROM payment_ids)) AS BIGINT) FROM facts
+UNION ALL SELECT 'tarifa_id', CAST(count(*) FILTER (WHERE rate_code_id NOT IN (SELECT id FROM rate_ids)) AS BIGINT) FROM facts"""
+
+LOAD_VALIDATION_REPORT_SQL = f"""WITH {STRICT_LOAD_CTES}, {_METRICS_CTE},
+backlog AS ({_BACKLOG_BODY}),
+orphans AS ({_ORPHANS_BODY}),
+metrics AS ({_METRICS_BODY}),
+counts AS ({_ROW_COUNTS_BODY})
+SELECT 'carga' AS seccion, 'total_hechos' AS etiqueta, CAST(total_hechos AS DECIMAL(20,6)) AS valor FROM backlog
+UNION ALL SELECT 'carga', 'backlog', CAST(backlog AS DECIMAL(20,6)) FROM backlog
+UNION ALL SELECT 'integridad', mensaje, CAST(cantidad AS DECIMAL(20,6)) FROM orphans
+UNION ALL SELECT 'metricas', metrica, CAST(valor AS DECIMAL(20,6)) FROM metrics
+UNION ALL SELECT 'registros', dimension, CAST(registros AS DECIMAL(20,6)) FROM counts"""
