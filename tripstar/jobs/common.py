@@ -43,15 +43,6 @@ class Star:
         }[table]
 
 
-def frozen(df: DataFrame) -> DataFrame:
-    """``df`` checkpointed to the shared checkpoint folder; it is cached while
-    the checkpoint is written so its plan runs once."""
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
 def star_dimensions(
     spark: SparkSession,
     stage: DataFrame,

@@ -13,12 +13,13 @@ from tripstar.jobs.common import (
     FACT_VIEW_SELECT,
     LENIENT_LOAD_CTES,
     LENIENT_VENDOR_NAMES_CTE,
+    STRICT_LOAD_CTES,
     ZONE_NAMES_CTE,
     rounded_mean_sql,
     trip_star,
 )
-from tripstar.operators import reports
-from tripstar.operators.loader import LENIENT
+from tripstar.operators import quality, reports
+from tripstar.operators.loader import LENIENT, STRICT
 
 
 def vendor_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -81,6 +82,19 @@ def distinct_routes_per_day_approx(spark: SparkSession, sf_dir: str) -> DataFram
     return reports.distinct_routes_per_day_approx(star.facts, star.calendar)
 
 
+def borough_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips and revenue between pickup and drop-off boroughs."""
+    star = trip_star(spark, sf_dir, LENIENT)
+    return reports.borough_flows(star.facts, star.zones)
+
+
+def reject_reasons_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows each loader rejects, per source file and reason."""
+    parts = [quality.reject_reasons_by_file(trip_star(spark, sf_dir, rules).outcomes, rules.name)
+             for rules in (STRICT, LENIENT)]
+    return parts[0].unionByName(parts[1])
+
+
 def fact_preview(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` lenient facts by stage_id."""
     star = trip_star(spark, sf_dir, LENIENT)
@@ -210,3 +224,23 @@ FACT_PREVIEW_SQL = f"""
 WITH {LENIENT_LOAD_CTES}
 {FACT_VIEW_SELECT} ORDER BY stage_id LIMIT 5
 """
+
+BOROUGH_FLOWS_SQL = f"""
+WITH {LENIENT_LOAD_CTES}, {ZONE_NAMES_CTE}
+SELECT zp.distrito AS distrito_recogida, zd.distrito AS distrito_destino, CAST(count(*) AS BIGINT) AS viajes,
+  CAST(sum(monto_total_usd) AS DECIMAL(18,2)) AS ingreso
+FROM facts f
+LEFT JOIN zone_names zp ON zp.location_id = f.pickup_location_id
+LEFT JOIN zone_names zd ON zd.location_id = f.dropoff_location_id
+GROUP BY 1, 2
+"""
+
+REJECT_REASONS_BY_FILE_SQL = f"""
+(WITH {STRICT_LOAD_CTES}
+ SELECT 'strict' AS loader, archivo_origen, reason, CAST(count(*) AS BIGINT) AS rows
+ FROM outcomes WHERE reason IS NOT NULL GROUP BY 2, 3)
+UNION ALL
+(WITH {LENIENT_LOAD_CTES}
+ SELECT 'lenient', archivo_origen, reason, CAST(count(*) AS BIGINT)
+ FROM outcomes WHERE reason IS NOT NULL GROUP BY 2, 3)
+"""

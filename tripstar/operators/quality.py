@@ -225,3 +225,13 @@ def rows_per_source_file(stage: DataFrame) -> DataFrame:
         F.max("stage_id").alias("last_stage_id"),
         F.max("fecha_carga").alias("last_loaded"),
     )
+
+
+def reject_reasons_by_file(outcomes: DataFrame, loader: str) -> DataFrame:
+    """Rejected rows per source file and reason of one load's classified outcomes."""
+    return (
+        outcomes.where(F.col("reason").isNotNull())
+        .groupBy("archivo_origen", "reason")
+        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+        .select(F.lit(loader).alias("loader"), "archivo_origen", "reason", "rows")
+    )

@@ -275,3 +275,23 @@ def distinct_routes_per_day_approx(facts: DataFrame, calendar: DataFrame, lg_k:
         F.sum("n").cast("long").alias("viajes"),
         F.hll_sketch_estimate(F.hll_union_agg("sk")).cast("long").alias("rutas"),
     )
+
+
+def borough_flows(facts: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue from pickup borough to drop-off borough.
+
+    Facts collapse to one row per zone pair first; only then are the
+    (key-bounded) zone boroughs attached and the pairs summed per borough pair.
+    """
+    pairs = facts.groupBy("pickup_location_id", "dropoff_location_id").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum(F.col("monto_total_usd")).alias("s")
+    )
+    names = maybe_broadcast(zones.select("location_id", "distrito"), SMALLINT_DOMAIN)
+    pu = names.select(F.col("location_id").alias("pickup_location_id"), F.col("distrito").alias("distrito_recogida"))
+    do = names.select(F.col("location_id").alias("dropoff_location_id"), F.col("distrito").alias("distrito_destino"))
+    return (
+        pairs.join(pu, "pickup_location_id", "left")
+        .join(do, "dropoff_location_id", "left")
+        .groupBy("distrito_recogida", "distrito_destino")
+        .agg(F.sum("n").cast("long").alias("viajes"), F.sum("s").cast(MONEY_SUM).alias("ingreso"))
+    )

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.operators.common import empty_frame, ntz, typed_select
+from tripstar.operators.common import empty_frame, maybe_broadcast, ntz, typed_select
 from tripstar.schemas import (
     DECIMAL_MEASURES,
     FACT_FIELDS,
@@ -149,7 +149,9 @@ class Warehouse:
         """Write ``df`` as the next version of ``table``, switch to it and return it."""
         version = self._versions.get(table, (0, ""))[0] + 1
         path = self.path(table, f"v={version:06d}")
-        writer = df.write.mode("errorifexists")
+        # A version folder is invisible until it is logged, so a rerun after a
+        # crash between the write and the log may overwrite it.
+        writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -282,7 +284,8 @@ class Warehouse:
 
     def _commit_times(self) -> DataFrame:
         commits = [(e.batch_id, e.at) for e in self._events if e.event == "commit"]
-        return self.spark.createDataFrame(commits, "batch_id int, fecha_procesamiento timestamp_ntz")
+        table = self.spark.createDataFrame(commits, "batch_id int, fecha_procesamiento timestamp_ntz")
+        return maybe_broadcast(table, len(commits))
 
     def processed(self) -> DataFrame:
         """The ledger per stage row: stage_id, batch, outcome and processing time."""
