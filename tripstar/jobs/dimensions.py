@@ -51,7 +51,7 @@ def zone_dimension_upsert(
 
 def _code_dimension(spark: SparkSession, sf_dir: str, spec: dims.DimensionSpec, members_of, at: datetime) -> DataFrame:
     rows = members_of(tables.code_members(spark, sf_dir))
-    dim = dims.new_dimension(rows, spec, at)
+    dim = dims.new_dimension(rows, spec, at, unique=True)
     return dim.select(*[n for n, _ in spec.fields if n not in ("creacion_fecha", "actualizacion_fecha")])
 
 

@@ -106,14 +106,16 @@ def _with_new_keys(dim: DataFrame, new: DataFrame, spec: DimensionSpec, at: date
     return typed_select(keyed, spec.fields)
 
 
-def new_dimension(incoming: DataFrame, spec: DimensionSpec, at: datetime) -> DataFrame:
+def new_dimension(incoming: DataFrame, spec: DimensionSpec, at: datetime, unique: bool = False) -> DataFrame:
     """A first load: every incoming member keyed 1..n in natural-key order.
 
     Equal to ``upsert`` into an empty dimension, without the merge. The
-    incoming rows must hold each natural key once (the job fails otherwise).
+    incoming rows must hold each natural key once; the job fails otherwise,
+    unless the caller states with ``unique`` that they are grouped by it.
     """
     stamp = ntz(at)
-    keyed = _one_per_key(incoming, spec.natural_key).withColumn(
+    rows = incoming if unique else _one_per_key(incoming, spec.natural_key)
+    keyed = rows.withColumn(
         spec.key, F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(spec.natural_key)).cast("long")
     ).withColumns({"creacion_fecha": stamp, "actualizacion_fecha": stamp})
     return typed_select(keyed, spec.fields)
@@ -125,6 +127,7 @@ def upsert(
     spec: DimensionSpec,
     at: datetime,
     update_cols: tuple[str, ...] | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Type-1 merge of ``incoming`` into ``dim`` on the natural key.
 
@@ -133,11 +136,13 @@ def upsert(
     included. ``actualizacion_fecha`` moves to ``at`` only when one of those
     values really changes (two NULLs are equal). New members get keys above
     the current maximum and both audit columns set to ``at``. ``incoming``
-    must hold each natural key once; the job fails otherwise.
+    must hold each natural key once; the job fails otherwise, unless the
+    caller states with ``unique`` that it is grouped by the natural key.
     """
     cols = spec.update_cols if update_cols is None else update_cols
     nk = spec.natural_key
-    incoming = _one_per_key(incoming, nk)
+    if not unique:
+        incoming = _one_per_key(incoming, nk)
     stamp = ntz(at)
     inc = incoming.select(
         F.col(nk), F.lit(True).alias("_present"), *[F.col(c).alias(f"_new_{c}") for c in cols]
@@ -242,7 +247,7 @@ def latest_zone_changes(updates: DataFrame) -> DataFrame:
 def apply_zone_changes(dim: DataFrame, updates: DataFrame, at: datetime) -> DataFrame:
     """Type-1 upsert of a zone change feed: existing zones change name and
     borough only; new zones are inserted whole, airports flagged by name."""
-    return upsert(dim, zone_members(latest_zone_changes(updates)), ZONES, at)
+    return upsert(dim, zone_members(latest_zone_changes(updates)), ZONES, at, unique=True)
 
 
 # ---------------------------------------------------------------- code lists
@@ -305,7 +310,11 @@ def load_code_dimensions(
         ("dim_tarifa", RATES, rate_members(members)),
     ):
         current = dims.get(name)
-        out[name] = new_dimension(rows, spec, at) if current is None else upsert(current, rows, spec, at)
+        out[name] = (
+            new_dimension(rows, spec, at, unique=True)
+            if current is None
+            else upsert(current, rows, spec, at, unique=True)
+        )
     return out
 
 

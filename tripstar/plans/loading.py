@@ -17,6 +17,7 @@ from tripstar.operators import dimensions as dims
 from tripstar.operators.calendar_dim import (
     DayKeys,
     build_time_dimension,
+    day_count,
     extend_time_dimension,
     file_month_range,
 )
@@ -50,12 +51,19 @@ def current_or_empty(wh: Warehouse, table: str, spec: dims.DimensionSpec) -> Dat
 
 def build_calendar(wh: Warehouse, start: date, end: date, at: datetime,
                    origin: datetime | None = None) -> DataFrame:
-    """Write dim_tiempo for ``start`` to ``end``, or extend the current one."""
+    """Write dim_tiempo for ``start`` to ``end``, or extend the current one.
+
+    The number of days covered (an upper bound once extended) is recorded
+    with the version, so loads can broadcast the day table without counting it.
+    """
+    days = day_count(start, end)
     if wh.has("dim_tiempo"):
         dim = extend_time_dimension(wh.spark, wh.table("dim_tiempo"), start, end, at)
+        previous = wh.size_bound("dim_tiempo")
+        days = None if previous is None else previous + days
     else:
         dim = build_time_dimension(wh.spark, start, end, at, origin=origin)
-    return wh.publish("dim_tiempo", dim)
+    return wh.publish("dim_tiempo", dim, size_bound=days)
 
 
 def build_zones(wh: Warehouse, lookup: DataFrame, trips: DataFrame | None, at: datetime) -> DataFrame:
@@ -102,7 +110,7 @@ def build_star(
 
 def load_dimensions(wh: Warehouse) -> LoadDimensions:
     return LoadDimensions(
-        days=DayKeys.of(wh.table("dim_tiempo")),
+        days=DayKeys.of(wh.table("dim_tiempo"), wh.size_bound("dim_tiempo")),
         zones=wh.table("dim_ubicacion"),
         vendors=wh.table("dim_proveedor"),
         payments=wh.table("dim_pago"),

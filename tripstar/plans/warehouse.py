@@ -79,7 +79,7 @@ LEDGER_FIELDS: list[tuple[str, T.DataType]] = [
     ("at", TS),
 ]
 LEDGER_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in LEDGER_FIELDS])
-CATALOG_SCHEMA = "table_name string, version int, path string, external boolean"
+CATALOG_SCHEMA = "table_name string, version int, path string, external boolean, size_bound long"
 
 
 @dataclass(frozen=True)
@@ -130,22 +130,32 @@ class Warehouse:
     def _read_catalog(self) -> dict[str, tuple[int, str]]:
         df = self._read_or_none(self.path("_catalog"), CATALOG_SCHEMA)
         versions: dict[str, tuple[int, str]] = {}
+        self._bounds: dict[str, int | None] = {}
         for row in df.collect() if df is not None else []:
             current = versions.get(row["table_name"])
             if current is None or row["version"] > current[0]:
                 versions[row["table_name"]] = (row["version"], row["path"])
+                self._bounds[row["table_name"]] = row["size_bound"]
         return versions
 
-    def _log_version(self, table: str, path: str, external: bool) -> None:
+    def _log_version(self, table: str, path: str, external: bool, size_bound: int | None = None) -> None:
         version = self._versions.get(table, (0, ""))[0] + 1
-        row = self.spark.createDataFrame([(table, version, path, external)], CATALOG_SCHEMA)
+        row = self.spark.createDataFrame([(table, version, path, external, size_bound)], CATALOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.path("_catalog"))
         self._versions[table] = (version, path)
+        self._bounds[table] = size_bound
+
+    def size_bound(self, table: str) -> int | None:
+        """An upper bound the writer recorded for the current version (the
+        calendar records the days it covers), or None."""
+        return self._bounds.get(table)
 
     def has(self, table: str) -> bool:
         return table in self._versions
 
-    def publish(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    def publish(
+        self, table: str, df: DataFrame, partition_by: list[str] | None = None, size_bound: int | None = None
+    ) -> DataFrame:
         """Write ``df`` as the next version of ``table``, switch to it and return it."""
         version = self._versions.get(table, (0, ""))[0] + 1
         path = self.path(table, f"v={version:06d}")
@@ -155,7 +165,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._log_version(table, path, external=False)
+        self._log_version(table, path, external=False, size_bound=size_bound)
         return self.table(table)
 
     def attach(self, table: str, path: str) -> None:
