@@ -98,3 +98,17 @@ def test_streamed_stage_equals_batch_ingest(spark):
     cols = [c for c in batch.columns if c != "stage_id"]
     assert streamed.select(cols).exceptAll(batch.select(cols)).count() == 0
     assert batch.select(cols).exceptAll(streamed.select(cols)).count() == 0
+
+
+def test_complete_load_prunes_covered_rows(spark):
+    wh = loaded_warehouse(spark, folder(), STRICT, "coverage")
+    plan = loading.pending_rows(wh, STRICT)._jdf.queryExecution().optimizedPlan().toString()
+    high_water = wh.results().agg(F.max("stage_id")).first()[0]
+    assert "stage_id#" in plan and str(high_water) in plan
+    assert loading.pending_rows(wh, STRICT).count() == 0
+    assert loading.pending_rows(wh, LENIENT).count() == 0
+    target = default_reload_file(spark, folder())
+    loading.reload_file(wh, tables.csv_lines(spark, folder()), target, AT)
+    reopened = loading.pending_rows(wh, STRICT)
+    assert reopened.count() > 0
+    assert reopened.where(F.col("archivo_origen") != target).count() == 0

@@ -137,10 +137,28 @@ def load_batch(
     wh.commit(batch_id, rules.name, at)
 
 
+# Loaders whose complete loads also cover another loader's rows: every row
+# the lenient rules may take, the strict rules may take too.
+COVERING_LOADERS = {"strict": ("strict",), "lenient": ("strict", "lenient")}
+
+
+def pending_rows(wh: Warehouse, rules: LoadRules) -> DataFrame:
+    return wh.pending(eligibility(rules), COVERING_LOADERS[rules.name])
+
+
+def record_coverage(wh: Warehouse, rules: LoadRules, first_batch: int, at: datetime) -> None:
+    """After a load took every pending row: log the highest stage_id it processed."""
+    results = wh.results().where(F.col("batch_id") >= first_batch)
+    high_water = results.agg(F.max("stage_id")).first()[0]
+    if high_water is not None:
+        wh.cover(rules.name, int(high_water), at)
+
+
 def load_pending(wh: Warehouse, rules: LoadRules, at: datetime) -> int:
     """Load every pending eligible row as one batch; returns its id."""
     batch_id = wh.next_batch_id()
-    load_batch(wh, wh.pending(eligibility(rules)), rules, batch_id, at)
+    load_batch(wh, pending_rows(wh, rules), rules, batch_id, at)
+    record_coverage(wh, rules, batch_id, at)
     return batch_id
 
 
@@ -194,12 +212,14 @@ def drain(
     the smallest stage_id until none remains; each batch is committed before
     the next. A rerun after a stop continues with the unfinished batch id."""
     first = wh.next_batch_id()
-    plan, n_batches = plan_batches(wh, wh.pending(eligibility(rules)), batch_size, first)
+    plan, n_batches = plan_batches(wh, pending_rows(wh, rules), batch_size, first)
     done = []
     for batch_id in range(first, first + n_batches):
         rows = plan.where(F.col("_batch") == batch_id).drop("_batch")
         load_batch(wh, rows, rules, batch_id, at, stop_before_commit=(batch_id == stop_before_commit_of))
         done.append(batch_id)
+    if done:
+        record_coverage(wh, rules, first, at)
     return done
 
 
@@ -222,7 +242,7 @@ def lenient_window_batch(wh: Warehouse, lo: datetime, hi: datetime, n: int, at:
     in [lo, hi). Vendors 0 and 4 and rate 99 are seeded first and the batch's
     own missing zones are added before the load. Returns the batch id."""
     seed_lenient_members(wh, at)
-    chosen = freeze(wh, take_first(wh, pickup_window(wh.pending(eligibility(LENIENT)), lo, hi), n), "window-batch")
+    chosen = freeze(wh, take_first(wh, pickup_window(pending_rows(wh, LENIENT), lo, hi), n), "window-batch")
     add_zones_for(wh, chosen, at)
     batch_id = wh.next_batch_id()
     load_batch(wh, chosen, LENIENT, batch_id, at)
@@ -262,6 +282,7 @@ def incremental_month_load(
     for ym, name in files:
         file_rows = arriving.where(F.col("archivo_origen") == name)
         wh.replace_stage_files(file_rows)
+        wh.restaged([name], at)
         year, mon = (int(p) for p in ym.split("-"))
         build_calendar(wh, origin.date(), month_end(year, mon), at, origin=origin)
         add_zones_for(wh, wh.stage().where(F.col("archivo_origen") == name), at)

@@ -11,7 +11,10 @@ Layout under the root:
   loaded or rejected with a reason. A retried batch overwrites its partition.
 * ``_ledger/``: an append-only log of batch commits and resets. A batch's
   results count only once its commit is logged, and a reset retires the
-  results of a file (or of all files) and clears their input flags.
+  results of a file (or of all files) and clears their input flags. A load
+  that took every pending row also logs its coverage: every eligible row with
+  a stage_id up to a high-water mark has a result, so later loads prune those
+  rows instead of joining them against all results.
 
 The fact table, the reject table and the processed marks are views over the
 results filtered by the ledger. Only one writer may change a warehouse at a
@@ -77,6 +80,7 @@ LEDGER_FIELDS: list[tuple[str, T.DataType]] = [
     ("archivo_origen", T.StringType()),
     ("all_files", T.BooleanType()),
     ("at", TS),
+    ("high_water", T.LongType()),
 ]
 LEDGER_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in LEDGER_FIELDS])
 CATALOG_SCHEMA = "table_name string, version int, path string, external boolean, size_bound long"
@@ -91,6 +95,7 @@ class LedgerEvent:
     archivo_origen: str | None
     all_files: bool | None
     at: datetime | None
+    high_water: int | None = None
 
 
 class LoadInterrupted(RuntimeError):
@@ -239,6 +244,30 @@ class Warehouse:
         self._append_event(event="commit", batch_id=batch_id, loader=loader,
                            archivo_origen=None, all_files=None, at=at)
 
+    def cover(self, loader: str, high_water: int, at: datetime) -> None:
+        """Record that every row ``loader`` may take with stage_id up to
+        ``high_water`` has a committed result."""
+        self._append_event(event="covered", batch_id=self.last_committed_batch(), loader=loader,
+                           archivo_origen=None, all_files=None, at=at, high_water=high_water)
+
+    def restaged(self, files: list[str | None], at: datetime) -> None:
+        """Record that these source files were staged again, so no coverage applies to them."""
+        for name in files:
+            self._append_event(event="restage", batch_id=self.last_committed_batch(), loader=None,
+                               archivo_origen=name, all_files=False, at=at)
+
+    def _coverage(self, loaders: tuple[str, ...]) -> tuple[int, list[LedgerEvent]]:
+        """High-water mark of the latest applicable coverage and the resets or
+        restagings logged after it (whose files it no longer covers)."""
+        covers = [e for e in self._events if e.event == "covered" and e.loader in loaders]
+        if not covers:
+            return 0, []
+        last = covers[-1]
+        later = [e for e in self._events if e.seq > last.seq and e.event in ("reset", "restage")]
+        if any(e.all_files for e in later):
+            return 0, []
+        return int(last.high_water or 0), later
+
     def reset(self, archivo_origen: str | None, at: datetime) -> None:
         """Retire the results of one source file (all files when None) and clear
         their input processed flags, so a later load reconsiders those rows."""
@@ -335,8 +364,15 @@ class Warehouse:
             }
         ).select([n for n, _ in STAGE_FIELDS])
 
-    def pending(self, eligibility: Column) -> DataFrame:
-        """Stage rows that satisfy ``eligibility`` and have no committed result."""
+    def pending(self, eligibility: Column, covered_by: tuple[str, ...] = ()) -> DataFrame:
+        """Stage rows that satisfy ``eligibility`` and have no committed result.
+
+        ``covered_by`` names the loaders whose recorded coverage implies this
+        eligibility. Rows below their high-water mark (outside files staged
+        again or reset since) are pruned by a stage_id range, which Parquet
+        statistics turn into skipped row groups; only the rest is anti-joined
+        with the (equally pruned) results.
+        """
         stage = self.stage()
         cleared = reduce(
             lambda acc, e: acc | self._in_scope(e, F.col("archivo_origen")), self._resets(), F.lit(False)
@@ -345,8 +381,17 @@ class Warehouse:
         candidates = stage.where(eligibility)
         if self.last_committed_batch() == 0:
             return candidates
-        done = self.results().select("stage_id")
-        return candidates.join(done, "stage_id", "left_anti")
+        high_water, later = self._coverage(covered_by)
+        done = self.results().select("stage_id", "archivo_origen")
+        if high_water:
+            open_rows = reduce(
+                lambda acc, e: acc | self._in_scope(e, F.col("archivo_origen")),
+                later,
+                F.col("stage_id") > F.lit(high_water),
+            )
+            candidates = candidates.where(open_rows)
+            done = done.where(open_rows)
+        return candidates.join(done.select("stage_id"), "stage_id", "left_anti")
 
 
 def at_or_now(at: datetime | None) -> datetime:
