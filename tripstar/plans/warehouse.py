@@ -194,8 +194,15 @@ class Warehouse:
         return self.has("stage") and "/stage/v=" in self._versions["stage"][1]
 
     def write_stage(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole stage with ``rows``, partitioned by source file."""
-        return self.publish("stage", typed_select(rows, STAGE_FIELDS), partition_by=["archivo_origen"])
+        """Replace the whole stage with ``rows``, partitioned by source file.
+
+        Any coverage logged for the previous stage no longer applies.
+        """
+        stage = self.publish("stage", typed_select(rows, STAGE_FIELDS), partition_by=["archivo_origen"])
+        if any(e.event == "covered" for e in self._events):
+            self._append_event(event="restage", batch_id=self.last_committed_batch(), loader=None,
+                               archivo_origen=None, all_files=True, at=None)
+        return stage
 
     def replace_stage_files(self, rows: DataFrame) -> None:
         """Overwrite the stage partitions of the source files present in ``rows``;
