@@ -193,13 +193,14 @@ class Warehouse:
     def _stage_is_owned(self) -> bool:
         return self.has("stage") and "/stage/v=" in self._versions["stage"][1]
 
-    def write_stage(self, rows: DataFrame) -> DataFrame:
+    def write_stage(self, rows: DataFrame, same_rows: bool = False) -> DataFrame:
         """Replace the whole stage with ``rows``, partitioned by source file.
 
-        Any coverage logged for the previous stage no longer applies.
+        Any coverage logged for the previous stage no longer applies, unless
+        ``same_rows`` says the rows are the current stage copied unchanged.
         """
         stage = self.publish("stage", typed_select(rows, STAGE_FIELDS), partition_by=["archivo_origen"])
-        if any(e.event == "covered" for e in self._events):
+        if not same_rows and any(e.event == "covered" for e in self._events):
             self._append_event(event="restage", batch_id=self.last_committed_batch(), loader=None,
                                archivo_origen=None, all_files=True, at=None)
         return stage
@@ -209,7 +210,7 @@ class Warehouse:
         other files keep their rows. ``rows`` must not read the stage itself."""
         if not self._stage_is_owned():
             current = self.stage() if self.has("stage") else empty_frame(self.spark, STAGE_FIELDS)
-            self.write_stage(current)
+            self.write_stage(current, same_rows=True)
         (
             typed_select(rows, STAGE_FIELDS)
             .write.mode("overwrite")
