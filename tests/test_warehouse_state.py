@@ -112,3 +112,17 @@ def test_complete_load_prunes_covered_rows(spark):
     reopened = loading.pending_rows(wh, STRICT)
     assert reopened.count() > 0
     assert reopened.where(F.col("archivo_origen") != target).count() == 0
+
+
+def test_backlog_without_join_equals_backlog_with_join(spark):
+    from tripstar.operators import quality
+    from tripstar.operators.loader import eligibility
+
+    for rules in (STRICT, LENIENT):
+        wh = loaded_warehouse(spark, folder(), rules, f"backlog-{rules.name}")
+        for step in ("after load", "after reload"):
+            fast = _ids(quality.backlog_rows(wh.unprocessed(STRICT.name, eligibility(STRICT))))
+            slow = _ids(quality.backlog_rows(wh.stage_view()))
+            assert fast == slow, (rules.name, step)
+            if step == "after load":
+                loading.reload_file(wh, tables.csv_lines(spark, folder()), default_reload_file(spark, folder()), AT)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripstar.jobs.common import STRICT_LOAD_CTES, loaded_warehouse, rounded_mean_sql, stored_dimensions
 from tripstar.operators import quality
-from tripstar.operators.loader import STRICT
+from tripstar.operators.loader import STRICT, eligibility
 from tripstar.plans.warehouse import Warehouse
 from tripstar.session import DEFAULT_LOAD_TIME
 
@@ -22,7 +22,8 @@ def _strict_warehouse(spark: SparkSession, sf_dir: str, at: datetime) -> Warehou
 
 def _backlog(wh: Warehouse) -> DataFrame:
     facts = wh.fact_table().select(F.lit(0).alias("k"))
-    backlog = quality.backlog_rows(wh.stage_view()).select(F.lit(1).alias("k"))
+    unprocessed = wh.unprocessed(STRICT.name, eligibility(STRICT))
+    backlog = quality.backlog_rows(unprocessed).select(F.lit(1).alias("k"))
     return facts.unionByName(backlog).agg(
         F.count_if(F.col("k") == 0).cast("long").alias("total_hechos"),
         F.count_if(F.col("k") == 1).cast("long").alias("backlog"),

@@ -372,6 +372,36 @@ class Warehouse:
             }
         ).select([n for n, _ in STAGE_FIELDS])
 
+    def unprocessed(self, broadest: str, broadest_eligibility: Column) -> DataFrame:
+        """Stage rows with no committed result whose input flag is (or was reset to) false.
+
+        ``broadest`` names the loader whose eligibility contains every other
+        loader's (given as ``broadest_eligibility``). Below its coverage mark a
+        row has a result exactly when that loader may take it, so those rows
+        need no join; only the rows above the mark, or in files reset or staged
+        again since, are anti-joined with the results.
+        """
+        stage = self.stage()
+        cleared = reduce(
+            lambda acc, e: acc | self._in_scope(e, F.col("archivo_origen")), self._resets(), F.lit(False)
+        )
+        stage = stage.withColumn("procesado", F.when(cleared, F.lit(False)).otherwise(F.col("procesado")))
+        unflagged = stage.where(F.col("procesado") == F.lit(False))
+        if self.last_committed_batch() == 0:
+            return unflagged
+        high_water, later = self._coverage((broadest,))
+        done = self.results().select("stage_id", "archivo_origen")
+        if not high_water:
+            return unflagged.join(done.select("stage_id"), "stage_id", "left_anti")
+        open_rows = reduce(
+            lambda acc, e: acc | self._in_scope(e, F.col("archivo_origen")),
+            later,
+            F.col("stage_id") > F.lit(high_water),
+        )
+        settled = unflagged.where(~open_rows & ~F.coalesce(broadest_eligibility, F.lit(False)))
+        rest = unflagged.where(open_rows).join(done.where(open_rows).select("stage_id"), "stage_id", "left_anti")
+        return settled.unionByName(rest)
+
     def pending(self, eligibility: Column, covered_by: tuple[str, ...] = ()) -> DataFrame:
         """Stage rows that satisfy ``eligibility`` and have no committed result.
 
