@@ -60,9 +60,12 @@ def star_dimensions(
     if rules is LENIENT:
         codes["dim_proveedor"] = dims.add_lenient_vendors(codes["dim_proveedor"], at)
         codes["dim_tarifa"] = dims.add_unknown_rate(codes["dim_tarifa"], at)
+    # The zones carry a scan of the trips (their placeholder ids) and are
+    # looked up twice, by pickup and by drop-off; checkpointing the small
+    # result to the shared folder keeps that scan from running once per lookup.
     return {
         "dim_tiempo": build_time_dimension(spark, start, end, at, origin=origin),
-        "dim_ubicacion": zones,
+        "dim_ubicacion": zones.checkpoint(eager=True),
         **codes,
     }
 
