@@ -168,7 +168,7 @@ per AS (SELECT payment_type, count(*) AS n, sum(propina_usd) AS tips, sum(tarifa
         FROM facts GROUP BY 1)
 SELECT p.payment_type, l.name AS metodo_pago_nombre, CAST(n AS BIGINT) AS viajes,
   CAST(tips AS DECIMAL(18,2)) AS propinas, {rounded_mean_sql('tips', 'n', 2, 12)} AS propina_promedio,
-  CASE WHEN fares <> 0 THEN CAST(tips AS DOUBLE) / CAST(fares AS DOUBLE) END AS tasa_propina
+  CASE WHEN fares <> 0 THEN CAST(CAST(tips * 100 AS BIGINT) AS DOUBLE) / CAST(CAST(fares * 100 AS BIGINT) AS DOUBLE) END AS tasa_propina
 FROM per p LEFT JOIN latest_names l ON l.dimension = 'payment' AND l.code = p.payment_type
 """
 

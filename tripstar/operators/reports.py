@@ -137,6 +137,12 @@ def top_zones(facts: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _whole_cents(amount):
+    """A money sum as a double count of cents: exact, so the ratio of two sums
+    is the same correctly rounded double wherever it is computed."""
+    return (amount * 100).cast("long").cast("double")
+
+
 def payment_tips(facts: DataFrame, payments: DataFrame) -> DataFrame:
     """Trips, tips, mean tip and tip share of the base fare per payment method."""
     per_code = facts.groupBy("payment_type").agg(
@@ -151,7 +157,7 @@ def payment_tips(facts: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("viajes").cast("long").alias("viajes"),
         F.col("tips").cast(MONEY_SUM).alias("propinas"),
         rounded_mean("tips", "viajes", 2, 12).alias("propina_promedio"),
-        F.when(F.col("fares") != 0, F.col("tips").cast("double") / F.col("fares").cast("double"))
+        F.when(F.col("fares") != 0, _whole_cents(F.col("tips")) / _whole_cents(F.col("fares")))
         .alias("tasa_propina"),
     )
 
