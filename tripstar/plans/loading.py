@@ -186,9 +186,12 @@ def number_rows(rows: DataFrame) -> DataFrame:
     return tagged.withColumn("_rank", (offset + within).cast("long")).drop("_m")
 
 
-def plan_batches(wh: Warehouse, rows: DataFrame, batch_size: int, first_batch: int) -> tuple[DataFrame, int]:
+def plan_batches(
+    wh: Warehouse, rows: DataFrame, batch_size: int, first_batch: int
+) -> tuple[DataFrame, int, str]:
     """Split ``rows`` into batches of ``batch_size`` in stage_id order, numbered
-    from ``first_batch``, and freeze them under the warehouse root."""
+    from ``first_batch``, and freeze them under the warehouse root. Returns the
+    frozen plan, the number of batches and the plan's folder."""
     numbered = number_rows(rows)
     total = numbered.count()
     path = wh.scratch("batch-plan")
@@ -198,7 +201,7 @@ def plan_batches(wh: Warehouse, rows: DataFrame, batch_size: int, first_batch: i
         .write.partitionBy("_batch")
         .parquet(path)
     )
-    return wh.spark.read.parquet(path), math.ceil(total / batch_size)
+    return wh.spark.read.parquet(path), math.ceil(total / batch_size), path
 
 
 def drain(
@@ -212,12 +215,15 @@ def drain(
     the smallest stage_id until none remains; each batch is committed before
     the next. A rerun after a stop continues with the unfinished batch id."""
     first = wh.next_batch_id()
-    plan, n_batches = plan_batches(wh, pending_rows(wh, rules), batch_size, first)
+    plan, n_batches, plan_path = plan_batches(wh, pending_rows(wh, rules), batch_size, first)
     done = []
-    for batch_id in range(first, first + n_batches):
-        rows = plan.where(F.col("_batch") == batch_id).drop("_batch")
-        load_batch(wh, rows, rules, batch_id, at, stop_before_commit=(batch_id == stop_before_commit_of))
-        done.append(batch_id)
+    try:
+        for batch_id in range(first, first + n_batches):
+            rows = plan.where(F.col("_batch") == batch_id).drop("_batch")
+            load_batch(wh, rows, rules, batch_id, at, stop_before_commit=(batch_id == stop_before_commit_of))
+            done.append(batch_id)
+    finally:
+        wh.release(plan_path, plan.schema)
     if done:
         record_coverage(wh, rules, first, at)
     return done

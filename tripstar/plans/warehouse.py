@@ -124,6 +124,10 @@ class Warehouse:
         """A fresh folder under the root for one step's intermediate data."""
         return self.path("_scratch", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
+    def release(self, path: str, schema: T.StructType) -> None:
+        """Free a scratch folder this warehouse wrote: overwrite it with no rows."""
+        self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
     def _read_or_none(self, path: str, schema) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
