@@ -61,11 +61,14 @@ def star_dimensions(
         codes["dim_proveedor"] = dims.add_lenient_vendors(codes["dim_proveedor"], at)
         codes["dim_tarifa"] = dims.add_unknown_rate(codes["dim_tarifa"], at)
     # The zones carry a scan of the trips (their placeholder ids) and are
-    # looked up twice, by pickup and by drop-off; checkpointing the small
-    # result to the shared folder keeps that scan from running once per lookup.
+    # looked up twice, by pickup and by drop-off. The small result (at most
+    # one row per SMALLINT zone id) is cached once, so that scan does not run
+    # once per lookup; a lost cache block is simply recomputed.
+    zones = zones.persist()
+    zones.count()
     return {
         "dim_tiempo": build_time_dimension(spark, start, end, at, origin=origin),
-        "dim_ubicacion": zones.checkpoint(eager=True),
+        "dim_ubicacion": zones,
         **codes,
     }
 
