@@ -8,7 +8,7 @@ failure skips what is committed and redoes the rest.
 from __future__ import annotations
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -285,12 +285,18 @@ def incremental_month_load(
     )
     build_code_dimensions(wh, members, at)
     wh.publish("dim_ubicacion", dims.load_zone_dimension(None, lookup, None, at))
+    calendar_end = origin.date() - timedelta(days=1)
     for ym, name in files:
         file_rows = arriving.where(F.col("archivo_origen") == name)
         wh.replace_stage_files(file_rows)
         wh.restaged([name], at)
         year, mon = (int(p) for p in ym.split("-"))
-        build_calendar(wh, origin.date(), month_end(year, mon), at, origin=origin)
+        last_day = month_end(year, mon)
+        if last_day > calendar_end:
+            # Only the days after the calendar's current end are generated, so
+            # the calendar stays contiguous from the origin at constant cost a month.
+            build_calendar(wh, calendar_end + timedelta(days=1), last_day, at, origin=origin)
+            calendar_end = last_day
         add_zones_for(wh, wh.stage().where(F.col("archivo_origen") == name), at)
         load_pending(wh, rules, at)
     return [name for _, name in files]
