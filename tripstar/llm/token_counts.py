@@ -17,6 +17,7 @@ from tripstar.llm.bpe import TokenPaths
 # The tokenizer's split pattern, and the coarser split that never cuts one of its pieces.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _UNIT = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
+_SPACE = regex.compile(r"\s")
 _LATE_CONTRACTIONS = ("'re", "'ve", "'ll")
 _CACHED_UNITS = 800_000
 
@@ -106,11 +107,11 @@ class PrefixCounter:
         for unit in _UNIT.findall(segment):
             own = [base + c for c in self.unit_counts(unit)]
             base = own[-1]
-            if gap and unit[0].isspace():
+            if gap and _SPACE.match(unit):
                 # A text that ends here has all this white space in one piece.
                 own[0] = counts[-1 - len(gap)] + self.unit_counts(gap + unit[0])[-1]
             counts += own
-            gap = unit if unit.isspace() else ""
+            gap = unit if _SPACE.match(unit[-1]) else ""
         return counts
 
     def longest_prefix(self, text: str, limit: int) -> int:
