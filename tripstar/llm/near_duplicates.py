@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.llm.bag_minhash import shingle_bag, signature
+from tripstar.llm.bloom import MAX_KEYS, bloom_test
 from tripstar.llm.common import mix, saved, text_bytes, word_hashes
 from tripstar.llm.components import connected_components
 
@@ -18,6 +19,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 # Documents after it in a band's order that each document is compared with.
 REACH = 4
+# Of the eight names that follow a shared band, so many must agree too. With a similarity of 0.8, 99 % of the
+# meetings pass, and two documents meet in about eight bands.
+AGREEING = 4
 
 _FEATURES = "doc_id long, text_hash long, bag long, size int, keys array<long>, orders array<long>, elements binary"
 
@@ -84,6 +88,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in range(1, REACH + 1):
             later = np.arange(max(step, old), len(held[0]))
             later = later[(held[0][later] == held[0][later - step]) & (held[1][later] == held[1][later - step])]
+            differing = (held[2][later] ^ held[2][later - step]).view(np.uint8).reshape(-1, 8)
+            later = later[(differing == 0).sum(axis=1) >= AGREEING]
             yield rows(tuple(x[later] for x in held), held[3][later - step])
         held = tuple(x[-REACH:] for x in held)
     if begun:
@@ -126,9 +132,13 @@ def _similar(similarity: float):
 def _links(features: DataFrame, similarity: float) -> DataFrame:
     """Pairs of bags whose multisets of shingles really overlap enough."""
     pairs = saved(_candidate_pairs(features), "near-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("bag")).distinct()
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("bag")).distinct(), "near-wanted")
+    sought = features.select("bag", "size", "elements")
+    if (number := wanted.count()) <= MAX_KEYS:
+        # Most documents are in no pair; they drop out here and not after a shuffle of all elements.
+        sought = sought.where(bloom_test(wanted.withColumnRenamed("bag", "key"), number)(F.col("bag")))
     bags = saved(
-        features.select("bag", "size", "elements").join(wanted, "bag", "left_semi").groupBy("bag").agg(F.first("size").alias("size"), F.first("elements").alias("elements")),
+        sought.join(wanted, "bag", "left_semi").groupBy("bag").agg(F.first("size").alias("size"), F.first("elements").alias("elements")),
         "near-bags",
     )
     sides = [bags.select(F.col("bag").alias(x), F.col("size").alias(f"{x}_size"), F.col("elements").alias(f"{x}_elements")) for x in "ab"]

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
 import string
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripstar.llm.bloom import MAX_KEYS, bloom_test
 from tripstar.llm.common import saved
 
 # (rule, verdict); a rule is a host, which stands for its subdomains too, and the beginning of a path.
@@ -17,11 +16,6 @@ RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "b
 # Words in the names of hosts that sell or advertise what a corpus should not hold.
 UNWANTED_WORDS = ("spam", "pills", "casino", "bets", "adult", "ads")
 
-BITS_PER_KEY = 10
-PROBES = 7
-# A filter of so many keys takes 128 MiB; longer lists are looked up by a join.
-MAX_FILTER_KEYS = 100_000_000
-
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z in lower case; else empty."""
@@ -44,31 +38,7 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Co
     return found
 
 
-def _probes(key: Column, level: int, bits: int) -> list[Column]:
-    """The places of a key's bits in the filter of one level."""
-    code = F.xxhash64(F.lit(level), key)
-    one, two = code.bitwiseAND(0x7FFFFFFF), F.shiftrightunsigned(code, 33)
-    return [(one + two * k) % bits for k in range(PROBES)]
-
-
-def _filter(keys: DataFrame, level: int, bits: int) -> Column:
-    """A Bloom filter of the keys as an array of 64-bit words; executors set the bits."""
-    places = keys.select(F.explode(F.array(*_probes(F.col("key"), level, bits))).alias("place"))
-    words = places.groupBy(F.floor(F.col("place") / 64).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")
-    )
-    filled = [0] * (bits // 64)
-    for word, value in words.toLocalIterator():
-        filled[word] = value
-    return F.split(F.lit(",".join(map(str, filled))), ",").cast("array<bigint>")
-
-
-def _in_filter(key: Column, level: int, bits: int, words: Column) -> Column:
-    tests = [F.getbit(words[F.floor(p / 64).cast("int")], (p % 64).cast("int")) == 1 for p in _probes(key, level, bits)]
-    return reduce(lambda a, b: a & b, tests)
-
-
-def listed_test(universe: DataFrame):
+def listed_test(universe: DataFrame) -> Callable[[Column], Column] | None:
     """A test for membership in a list, exact for every key of the universe.
 
     ``universe`` has one row for each different ``key`` and a boolean ``listed``.
@@ -79,21 +49,19 @@ def listed_test(universe: DataFrame):
     to a boolean column, or None if the list is longer than a filter may be.
     """
     universe = saved(universe.select("key", "listed"), "url-universe")
-    levels: list[tuple[int, Column]] = []
+    levels: list[Callable[[Column], Column]] = []
     inside, outside = universe.where("listed"), universe.where("not listed")
     while n := inside.count():
-        if n > MAX_FILTER_KEYS:
+        if n > MAX_KEYS:
             return None
-        bits = 64 * math.ceil(n * BITS_PER_KEY / 64)
-        level = len(levels)
-        levels.append((bits, _filter(inside, level, bits)))
-        mistaken = outside.where(_in_filter(F.col("key"), level, bits, levels[-1][1]))
+        levels.append(bloom_test(inside, n, seed=len(levels)))
+        mistaken = outside.where(levels[-1](F.col("key")))
         inside, outside = saved(mistaken, "url-mistaken"), inside
 
     def test(key: Column) -> Column:
         answer = F.lit(len(levels) % 2 == 1)
         for level in reversed(range(len(levels))):
-            answer = F.when(_in_filter(key, level, *levels[level]), answer).otherwise(F.lit(level % 2 == 1))
+            answer = F.when(levels[level](key), answer).otherwise(F.lit(level % 2 == 1))
         return answer
 
     return test
