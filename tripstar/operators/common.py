@@ -43,10 +43,3 @@ def maybe_broadcast(df: DataFrame, rows_bound: int | None) -> DataFrame:
     if rows_bound is not None and rows_bound <= BROADCAST_MAX_ROWS:
         return F.broadcast(df)
     return df
-
-
-def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
-    """Fail when a key occurs more than once (used on small change sets only)."""
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise ValueError(f"{what}: key {dict(zip(keys, dup[0][: len(keys)]))} occurs more than once")

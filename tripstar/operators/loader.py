@@ -56,7 +56,6 @@ class LoadRules:
 
 STRICT = LoadRules("strict", "minute", False, None, None, True, None)
 LENIENT = LoadRules("lenient", "hour", True, DEFAULT_PAYMENT_CODE, DEFAULT_RATE_CODE, False, "N")
-RULES = {"strict": STRICT, "lenient": LENIENT}
 
 
 @dataclass
@@ -294,5 +293,3 @@ def nonconforming_values(rows: DataFrame, rules: LoadRules) -> DataFrame:
     return (
         rows.select("stage_id", F.explode(F.array_compact(tagged)).alias("fact_column"))
     )
-
-

@@ -289,7 +289,10 @@ def incremental_month_load(
     for ym, name in files:
         file_rows = arriving.where(F.col("archivo_origen") == name)
         wh.replace_stage_files(file_rows)
-        wh.restaged([name], at)
+        first_id = file_rows.agg(F.min("stage_id")).first()[0]
+        if first_id is not None and first_id <= wh.covered_high_water():
+            # Otherwise the load finds the file's rows by their ids alone and skips all earlier ones.
+            wh.restaged([name], at)
         year, mon = (int(p) for p in ym.split("-"))
         last_day = month_end(year, mon)
         if last_day > calendar_end:
@@ -308,7 +311,9 @@ def reload_file(wh: Warehouse, lines: DataFrame, file_name: str, at: datetime) -
     every existing one and are pending."""
     high_water = wh.stage_high_water()
     parsed = parse_lines(latest_deliveries(lines.where(F.col("file_name") == file_name)))
-    wh.replace_stage_files(stage_rows(parsed, at, id_base=high_water, id_column="line_no"))
+    # Lines read from files have ids but no numbers.
+    numbered = parsed.withColumn("_number", F.coalesce("line_no", "line_id"))
+    wh.replace_stage_files(stage_rows(numbered, at, id_base=high_water, id_column="_number"), files=[file_name])
     wh.reset(file_name, at)
 
 

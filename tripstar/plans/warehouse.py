@@ -131,9 +131,16 @@ class Warehouse:
     def _read_or_none(self, path: str, schema) -> DataFrame | None:
         try:
             return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
+    def read_log(self, name: str, schema) -> DataFrame:
+        """A table that a job appends to under the root; empty if nothing was written yet."""
+        rows = self._read_or_none(self.path(name), schema)
+        return self.spark.createDataFrame([], schema) if rows is None else rows
+
     # ------------------------------------------------------------ versions
 
     def _read_catalog(self) -> dict[str, tuple[int, str]]:
@@ -186,7 +193,9 @@ class Warehouse:
             raise KeyError(f"warehouse table {table} does not exist")
         path = self._versions[table][1]
         if table == "stage":
-            return typed_select(self.spark.read.schema(STAGE_SCHEMA).parquet(path), STAGE_FIELDS)
+            rows = typed_select(self.spark.read.schema(STAGE_SCHEMA).parquet(path), STAGE_FIELDS)
+            # A row without an id only marks a file whose latest delivery had no data lines.
+            return rows.where(F.col("stage_id").isNotNull()) if self._stage_is_owned() else rows
         return self.spark.read.parquet(path)
 
     # ------------------------------------------------------------ stage
@@ -209,9 +218,14 @@ class Warehouse:
                                archivo_origen=None, all_files=True, at=None)
         return stage
 
-    def replace_stage_files(self, rows: DataFrame) -> None:
-        """Overwrite the stage partitions of the source files present in ``rows``;
-        other files keep their rows. ``rows`` must not read the stage itself."""
+    def replace_stage_files(self, rows: DataFrame, files: list[str] | None = None) -> None:
+        """Overwrite the stage partitions of the source files present in ``rows``
+        or named in ``files``; other files keep their rows. A named file without
+        rows ends up empty. ``rows`` must not read the stage itself."""
+        if files:
+            marks = self.spark.createDataFrame([(f,) for f in files], "archivo_origen string")
+            missing = [F.lit(None).cast(dtype).alias(n) for n, dtype in STAGE_FIELDS if n != "archivo_origen"]
+            rows = rows.unionByName(marks.select("archivo_origen", *missing))
         if not self._stage_is_owned():
             current = self.stage() if self.has("stage") else empty_frame(self.spark, STAGE_FIELDS)
             self.write_stage(current, same_rows=True)
@@ -223,6 +237,12 @@ class Warehouse:
             .parquet(self._versions["stage"][1])
         )
 
+    def append_stage_rows(self, rows: DataFrame) -> None:
+        """Add rows to files that the stage already holds, leaving out ids it has for them."""
+        held = self.stage().select("stage_id", "archivo_origen")
+        new = rows.join(held, ["stage_id", "archivo_origen"], "left_anti")
+        typed_select(new, STAGE_FIELDS).write.mode("append").partitionBy("archivo_origen").parquet(self._versions["stage"][1])
+
     def stage_high_water(self) -> int:
         """The largest stage_id in use, 0 for an empty stage."""
         if not self.has("stage"):
@@ -268,6 +288,10 @@ class Warehouse:
             self._append_event(event="restage", batch_id=self.last_committed_batch(), loader=None,
                                archivo_origen=name, all_files=False, at=at)
 
+    def covered_high_water(self) -> int:
+        """The largest stage_id that any load has covered."""
+        return max((int(e.high_water or 0) for e in self._events if e.event == "covered"), default=0)
+
     def _coverage(self, loaders: tuple[str, ...]) -> tuple[int, list[LedgerEvent]]:
         """High-water mark of the latest applicable coverage and the resets or
         restagings logged after it (whose files it no longer covers)."""
@@ -282,9 +306,11 @@ class Warehouse:
 
     def reset(self, archivo_origen: str | None, at: datetime) -> None:
         """Retire the results of one source file (all files when None) and clear
-        their input processed flags, so a later load reconsiders those rows."""
+        the input processed flags of the rows it has now, so a later load
+        reconsiders those rows."""
         self._append_event(event="reset", batch_id=self.last_committed_batch(), loader=None,
-                           archivo_origen=archivo_origen, all_files=archivo_origen is None, at=at)
+                           archivo_origen=archivo_origen, all_files=archivo_origen is None, at=at,
+                           high_water=self.stage_high_water())
 
     def _resets(self) -> list[LedgerEvent]:
         return [e for e in self._events if e.event == "reset"]
@@ -295,6 +321,14 @@ class Warehouse:
             return F.lit(True)
         return file_col.eqNullSafe(F.lit(event.archivo_origen))
 
+    def _cleared(self) -> Column:
+        """Whether a reset has cleared a stage row's input flag; rows that came later keep theirs."""
+        cleared = F.lit(False)
+        for e in self._resets():
+            then = F.lit(True) if e.high_water is None else F.col("stage_id") <= F.lit(int(e.high_water))
+            cleared = cleared | (self._in_scope(e, F.col("archivo_origen")) & then)
+        return cleared
+
     def _visible(self, results: DataFrame) -> DataFrame:
         cond = F.col("batch_id") <= F.lit(self.last_committed_batch())
         for e in self._resets():
@@ -304,15 +338,10 @@ class Warehouse:
     # ------------------------------------------------------------ results
 
     def write_results(self, outcomes: DataFrame, batch_id: int) -> None:
-        """Write one batch's classified rows, replacing any earlier attempt of that batch."""
-        rows = outcomes.withColumn("batch_id", F.lit(batch_id).cast("int"))
-        (
-            typed_select(rows, RESULT_FIELDS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path("load_results"))
-        )
+        """Write one batch's classified rows, replacing any earlier attempt of
+        that batch, also where this one has no rows."""
+        rows = typed_select(outcomes.withColumn("batch_id", F.lit(batch_id).cast("int")), RESULT_FIELDS)
+        rows.drop("batch_id").write.mode("overwrite").parquet(self.path("load_results", f"batch_id={batch_id}"))
 
     def results(self) -> DataFrame:
         """Classified rows of committed batches that no reset has retired."""
@@ -356,9 +385,7 @@ class Warehouse:
         """The stage with ``procesado`` and ``fecha_procesamiento`` as the ledger
         defines them: cleared by resets, set for every committed result."""
         stage = self.stage()
-        cleared = reduce(
-            lambda acc, e: acc | self._in_scope(e, F.col("archivo_origen")), self._resets(), F.lit(False)
-        )
+        cleared = self._cleared()
         flag = F.when(cleared, F.lit(False)).otherwise(F.col("procesado"))
         at = F.when(cleared, F.lit(None).cast(TS)).otherwise(F.col("fecha_procesamiento"))
         stage = stage.withColumns({"procesado": flag, "fecha_procesamiento": at})
@@ -386,9 +413,7 @@ class Warehouse:
         again since, are anti-joined with the results.
         """
         stage = self.stage()
-        cleared = reduce(
-            lambda acc, e: acc | self._in_scope(e, F.col("archivo_origen")), self._resets(), F.lit(False)
-        )
+        cleared = self._cleared()
         stage = stage.withColumn("procesado", F.when(cleared, F.lit(False)).otherwise(F.col("procesado")))
         unflagged = stage.where(F.col("procesado") == F.lit(False))
         if self.last_committed_batch() == 0:
@@ -416,9 +441,7 @@ class Warehouse:
         with the (equally pruned) results.
         """
         stage = self.stage()
-        cleared = reduce(
-            lambda acc, e: acc | self._in_scope(e, F.col("archivo_origen")), self._resets(), F.lit(False)
-        )
+        cleared = self._cleared()
         stage = stage.withColumn("procesado", F.when(cleared, F.lit(False)).otherwise(F.col("procesado")))
         candidates = stage.where(eligibility)
         if self.last_committed_batch() == 0:

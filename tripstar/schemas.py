@@ -167,8 +167,3 @@ WAREHOUSE_TABLES: dict[str, list[tuple[str, T.DataType]]] = {
     "dim_tarifa": DIM_TARIFA_FIELDS,
     "fact_taxi_trips": FACT_FIELDS,
 }
-
-
-def schema_of(table: str) -> T.StructType:
-    """The StructType of one warehouse table."""
-    return _struct(WAREHOUSE_TABLES[table])

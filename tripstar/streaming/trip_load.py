@@ -34,7 +34,6 @@ def run_trip_load(
     source_dir: str,
     checkpoint: str,
     at: datetime,
-    file_glob: str | None = None,
     files_per_trigger: int | None = None,
 ) -> None:
     """Load every stage file available in ``source_dir`` and stop (trigger availableNow).
@@ -43,8 +42,6 @@ def run_trip_load(
     with the lenient members seeded.
     """
     reader = spark.readStream.schema(STAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     query = (
