@@ -11,41 +11,44 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tripstar.llm.bloom import MAX_KEYS, bloom_test
 from tripstar.llm.common import run_hashes, saved, text_bytes, words_of
 
 MIN_PASSAGE_WORDS = 25
 
-_UNITS = "doc_id long, text_hash long, nth int, start int, stop int, words int, digest long"
+_UNITS = "doc_id long, text_hash long, nth int, start int, stop int, words int, rest int, digest long"
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 
 
 def text_units(data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Units of a UTF-8 text: first character, character after the last, number of words, digest.
+    """Units of a UTF-8 text, each together with the next: first character, character after the last, words of the one and of the other, digest.
 
     A unit ends with its line or sentence, and also after every word whose hash is
     a multiple of 8. So a passage has the same units wherever it stands, even in
-    the middle of a longer line.
+    the middle of a longer line. Single units are often a few common words; two
+    together are seldom equal by chance. A text of one unit has that alone.
     """
     words, first, after = words_of(_LOWER[data])
     breaks = np.flatnonzero(data == 10)
     ends_line = np.searchsorted(breaks, after) < np.searchsorted(breaks, np.append(first[1:], len(data) + 1))
     last = ends_line | _ENDS_SENTENCE[data[after - 1]] | (words % np.uint64(8) == 0)
     last[-1:] = True
-    stops = np.flatnonzero(last) + 1
-    starts = np.concatenate([stops[:0], [0], stops[:-1]])[: len(stops)].astype(np.int64)
+    bounds = np.concatenate([[0], np.flatnonzero(last) + 1])
+    starts, middles, stops = (bounds[:-2], bounds[1:-1], bounds[2:]) if len(bounds) > 2 else (bounds[:-1], bounds[1:], bounds[1:])
     characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    return characters[first[starts]], characters[after[stops - 1]], stops - starts, run_hashes(words, starts, stops).view(np.int64)
+    digests = run_hashes(words, starts, stops).view(np.int64)
+    return characters[first[starts]], characters[after[stops - 1]], middles - starts, stops - middles, digests
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = ("doc_id", "text_hash", "nth", "start", "stop", "words", "digest")
+    names = ("doc_id", "text_hash", "nth", "start", "stop", "words", "rest", "digest")
     for batch in batches:
         for row, text in enumerate(batch.column("text")):
-            start, stop, words, digest = text_units(text_bytes(text))
-            if len(start):
-                own = [pa.repeat(batch.column(n)[row], len(start)) for n in names[:2]]
-                small = [pa.array(x.astype(np.int32)) for x in (np.arange(len(start)), start, stop, words)]
+            *numbers, digest = text_units(text_bytes(text))
+            if len(digest):
+                own = [pa.repeat(batch.column(n)[row], len(digest)) for n in names[:2]]
+                small = [pa.array(x.astype(np.int32)) for x in (np.arange(len(digest)), *numbers)]
                 yield pa.RecordBatch.from_arrays([*own, *small, pa.array(digest)], names=names)
 
 
@@ -66,16 +69,24 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
     units = saved(source.mapInArrow(_units, _UNITS), "text-units")
+    repeated = saved(units.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
+    copies = units
+    if (number := repeated.count()) <= MAX_KEYS:
+        # Most units are unique; they drop out here and not after a shuffle.
+        copies = copies.where(bloom_test(repeated.withColumnRenamed("digest", "key"), number)(F.col("digest")))
+    copies = saved(copies.join(repeated, "digest", "left_semi"), "repeated-units")
     place = F.struct("doc_id", "text_hash", "nth")
-    repeated = saved(
-        units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("digest", "first"), "repeated-units"
-    )
-    copies = units.join(repeated, "digest").where(~F.col("first").eqNullSafe(place)).dropDuplicates(["doc_id", "text_hash", "nth"])
+    first = saved(copies.groupBy("digest").agg(F.min(place).alias("first")), "first-units")
+    later = copies.join(first, "digest").where(~F.col("first").eqNullSafe(place))
     text = Window.partitionBy("doc_id", "text_hash").orderBy("nth")
-    runs = copies.withColumn("run", F.col("nth") - F.row_number().over(text)).groupBy("doc_id", "text_hash", "run").agg(
-        F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("words").alias("words"), F.min_by("first", "nth")["doc_id"].alias("first_doc_id")
+    # Rows that repeat both id and text give each unit several times; it counts once.
+    counted = F.when(F.col("nth").eqNullSafe(F.lag("nth").over(text)), 0).otherwise(F.col("words"))
+    runs = later.select("*", (F.col("nth") - F.dense_rank().over(text)).alias("run"), counted.alias("new_words"))
+    found = runs.groupBy("doc_id", "text_hash", "run").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop"),
+        (F.sum("new_words") + F.max_by("rest", "nth")).alias("words"), F.min_by("first", "nth")["doc_id"].alias("first_doc_id"),
     )
-    return runs.where(F.col("words") >= min_words).drop("run")
+    return found.where(F.col("words") >= min_words).drop("run")
 
 
 @F.pandas_udf(StringType())
