@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 BITS_PER_KEY = 10
 PROBES = 7
-# A filter of so many keys takes 125 MB.
-MAX_KEYS = 100_000_000
+# ``bloom_test`` writes its filter into the query plan, so that has to stay short.
+MAX_KEYS = 20_000
+# ``likely_in`` broadcasts 10 bits for each key and some more for the table: about 250 MB for so many.
+MAX_BROADCAST_KEYS = 100_000_000
+_BLOCK_KEYS, _BLOCK_BITS = 200, 2048
 
 
 def _probes(key: Column, seed: int, bits: int) -> list[Column]:
@@ -46,3 +49,30 @@ def bloom_test(keys: DataFrame, number: int, seed: int = 0) -> Callable[[Column]
         return reduce(lambda a, b: a & b, bit)
 
     return test
+
+
+def likely_in(rows: DataFrame, column: str, keys: DataFrame, number: int) -> DataFrame:
+    """The rows whose ``column`` is a ``key`` of the other table, and a few per cent of the others.
+
+    Put before an exact join, it spares most rows the shuffle. The filter is a
+    broadcast table of small blocks, each with the bits of the keys that fall into
+    it. For more than MAX_BROADCAST_KEYS keys, all rows are returned.
+    """
+    if number > MAX_BROADCAST_KEYS:
+        return rows
+    blocks = max(1, number // _BLOCK_KEYS)
+
+    def block(key: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(-1), key), F.lit(blocks)).alias("_block")
+
+    places = keys.select(block(F.col("key")), F.explode(F.array(*_probes(F.col("key"), 0, _BLOCK_BITS)[:4])).alias("place"))
+    words = places.groupBy("_block", F.floor(F.col("place") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")
+    )
+    table = words.groupBy("_block").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("_words"))
+    bit = [
+        F.getbit(F.coalesce(F.col("_words")[F.floor(p / 64)], F.lit(0).cast("long")), (p % 64).cast("int")) == 1
+        for p in _probes(F.col(column), 0, _BLOCK_BITS)[:4]
+    ]
+    found = rows.withColumn("_block", block(F.col(column))).join(F.broadcast(table), "_block")
+    return found.where(reduce(lambda a, b: a & b, bit)).select(rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.llm.bag_minhash import shingle_bag, signature
-from tripstar.llm.bloom import MAX_KEYS, bloom_test
+from tripstar.llm.bloom import likely_in
 from tripstar.llm.common import mix, saved, text_bytes, word_hashes
 from tripstar.llm.components import connected_components
 
@@ -133,10 +133,8 @@ def _links(features: DataFrame, similarity: float) -> DataFrame:
     """Pairs of bags whose multisets of shingles really overlap enough."""
     pairs = saved(_candidate_pairs(features), "near-pairs")
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("bag")).distinct(), "near-wanted")
-    sought = features.select("bag", "size", "elements")
-    if (number := wanted.count()) <= MAX_KEYS:
-        # Most documents are in no pair; they drop out here and not after a shuffle of all elements.
-        sought = sought.where(bloom_test(wanted.withColumnRenamed("bag", "key"), number)(F.col("bag")))
+    # Most documents are in no pair; they drop out here and not after a shuffle of all elements.
+    sought = likely_in(features.select("bag", "size", "elements"), "bag", wanted.withColumnRenamed("bag", "key"), wanted.count())
     bags = saved(
         sought.join(wanted, "bag", "left_semi").groupBy("bag").agg(F.first("size").alias("size"), F.first("elements").alias("elements")),
         "near-bags",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tripstar.llm.bloom import MAX_KEYS, bloom_test
+from tripstar.llm.bloom import likely_in
 from tripstar.llm.common import run_hashes, saved, text_bytes, words_of
 
 MIN_PASSAGE_WORDS = 25
@@ -70,11 +70,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
     units = saved(source.mapInArrow(_units, _UNITS), "text-units")
     repeated = saved(units.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
-    copies = units
-    if (number := repeated.count()) <= MAX_KEYS:
-        # Most units are unique; they drop out here and not after a shuffle.
-        copies = copies.where(bloom_test(repeated.withColumnRenamed("digest", "key"), number)(F.col("digest")))
-    copies = saved(copies.join(repeated, "digest", "left_semi"), "repeated-units")
+    # Most units are unique; they drop out here and not after a shuffle.
+    likely = likely_in(units, "digest", repeated.withColumnRenamed("digest", "key"), repeated.count())
+    copies = saved(likely.join(repeated, "digest", "left_semi"), "repeated-units")
     place = F.struct("doc_id", "text_hash", "nth")
     first = saved(copies.groupBy("digest").agg(F.min(place).alias("first")), "first-units")
     later = copies.join(first, "digest").where(~F.col("first").eqNullSafe(place))
