@@ -135,8 +135,9 @@ def _links(features: DataFrame, similarity: float) -> DataFrame:
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("bag")).distinct(), "near-wanted")
     # Most documents are in no pair; they drop out here and not after a shuffle of all elements.
     sought = likely_in(features.select("bag", "size", "elements"), "bag", wanted.withColumnRenamed("bag", "key"), wanted.count())
+    # An inner join, as Spark would move a semi join in front of the filter.
     bags = saved(
-        sought.join(wanted, "bag", "left_semi").groupBy("bag").agg(F.first("size").alias("size"), F.first("elements").alias("elements")),
+        sought.join(wanted, "bag").groupBy("bag").agg(F.first("size").alias("size"), F.first("elements").alias("elements")),
         "near-bags",
     )
     sides = [bags.select(F.col("bag").alias(x), F.col("size").alias(f"{x}_size"), F.col("elements").alias(f"{x}_elements")) for x in "ab"]

@@ -72,7 +72,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_PASSAGE_WORDS) -> Da
     repeated = saved(units.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
     # Most units are unique; they drop out here and not after a shuffle.
     likely = likely_in(units, "digest", repeated.withColumnRenamed("digest", "key"), repeated.count())
-    copies = saved(likely.join(repeated, "digest", "left_semi"), "repeated-units")
+    # An inner join, as Spark would move a semi join in front of the filter.
+    copies = saved(likely.join(repeated, "digest"), "repeated-units")
     place = F.struct("doc_id", "text_hash", "nth")
     first = saved(copies.groupBy("digest").agg(F.min(place).alias("first")), "first-units")
     later = copies.join(first, "digest").where(~F.col("first").eqNullSafe(place))
