@@ -65,6 +65,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert set(kept.values()) == {1} and set(kept) == {r["class_id"] for r in found}
 
 
+@pytest.mark.parametrize("block", [400, 60])
+def test_near_duplicates_in_a_large_group_of_different_texts(spark, monkeypatch, block):
+    """Each text has one near copy among hundreds of texts that only resemble it."""
+    monkeypatch.setattr("tripstar.llm.near_duplicates.BLOCK_TEXTS", block)
+    rng = random.Random(8)
+    common, texts = prose(rng, 140), {}
+    for i in range(150):
+        texts[i] = f"{common} {prose(rng, 30)}"
+        texts[1000 + i] = f"{texts[i]} {prose(rng, 12)}"
+    expected = classes_by_force(texts)
+    assert len(set(expected.values())) == 150
+    assert {r["doc_id"]: r["class_id"] for r in near_duplicate_classes(documents(spark, texts)).collect()} == expected
+
+
 def test_near_duplicates_of_odd_tables(spark):
     odd = documents(spark, {1: "one two three four five six"}).union(documents(spark, {1: "one two three four five six", None: "x y z"}))
     odd = odd.withColumns({"bag": F.lit("clash"), "key": F.lit(1)})

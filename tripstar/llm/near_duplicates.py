@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.llm.bag_minhash import shingle_bag, signature
@@ -17,13 +17,13 @@ from tripstar.llm.components import connected_components
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
-# Documents after it in a band's order that each document is compared with.
-REACH = 4
-# Of the eight names that follow a shared band, so many must agree too. With a similarity of 0.8, 99 % of the
-# meetings pass, and two documents meet in about eight bands.
-AGREEING = 4
+# Texts that share a band are paired as rows up to this number; more are compared inside tasks.
+MAX_PAIRED = 5
+# A task compares two blocks of about so many texts, and about so many shingles.
+BLOCK_TEXTS, BLOCK_SHINGLES = 400, 500_000
+_COLUMNS = 4096
 
-_FEATURES = "doc_id long, text_hash long, bag long, size int, keys array<long>, orders array<long>, elements binary"
+_FEATURES = "doc_id long, text_hash long, bag long, size int, keys array<long>, elements binary"
 
 
 def _bag_elements(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -33,17 +33,12 @@ def _bag_elements(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.unique((mix(repeated + nth.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32))
 
 
-def _band_keys(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each band its key and, from the names that follow it, a place among equal keys."""
-    ring = np.concatenate([names, names[:8]]).astype(np.uint64)
-    keys = np.zeros(BANDS, np.uint64)
+def _band_keys(names: np.ndarray) -> np.ndarray:
+    """One key for each band; different bands have different keys."""
+    keys = np.arange(BANDS, dtype=np.uint64)
     for k in range(ROWS):
-        keys = mix(keys + ring[k : k + BANDS * ROWS : ROWS])
-    orders = np.zeros(BANDS, np.uint64)
-    after = np.arange(1, BANDS + 1) * ROWS % (BANDS * ROWS)
-    for k in range(8):
-        orders = (orders << np.uint64(8)) | (ring[after + k] & np.uint64(255))
-    return keys.view(np.int64), orders.view(np.int64)
+        keys = mix(keys + names[k::ROWS])
+    return keys.view(np.int64)
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,68 +47,81 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text"):
             values, counts = shingle_bag(word_hashes(text_bytes(text)), SHINGLE_WORDS)
             if not len(values):
-                rows.append((None, 0, None, None, None))
+                rows.append((None, 0, None, None))
                 continue
-            keys, orders = _band_keys(signature(values, counts, BANDS * ROWS))
+            keys = _band_keys(signature(values, counts, BANDS * ROWS))
             bag = int(np.sum(mix(values ^ mix(counts.astype(np.uint64)))).view(np.int64))
-            rows.append((bag, int(counts.sum()), keys, orders, _bag_elements(values, counts).tobytes()))
-        bag, size, keys, orders, elements = zip(*rows) if rows else ((),) * 5
+            rows.append((bag, int(counts.sum()), keys, _bag_elements(values, counts).tobytes()))
+        bag, size, keys, elements = zip(*rows) if rows else ((),) * 4
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_hash"), pa.array(bag, pa.int64()), pa.array(size, pa.int32()),
-             pa.array(keys, pa.list_(pa.int64())), pa.array(orders, pa.list_(pa.int64())), pa.array(elements, pa.binary())],
-            names=["doc_id", "text_hash", "bag", "size", "keys", "orders", "elements"],
+             pa.array(keys, pa.list_(pa.int64())), pa.array(elements, pa.binary())],
+            names=["doc_id", "text_hash", "bag", "size", "keys", "elements"],
         )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs at most REACH apart in one bucket of a sorted partition, and the partition's first and last rows."""
-    names = ("band", "key", "place", "bag")
-    kinds = (np.int32, np.int64, np.int64, np.int64)
-
-    def rows(part: tuple, other: np.ndarray | None) -> pa.RecordBatch:
-        n = len(part[0])
-        last = pa.nulls(n, pa.int64()) if other is None else pa.array(other)
-        return pa.RecordBatch.from_arrays([*map(pa.array, part), last], names=[*names, "other"])
-
-    held, begun = tuple(np.zeros(0, k) for k in kinds), False
-    for batch in batches:
-        new = tuple(batch.column(n).to_numpy(zero_copy_only=False) for n in names)
-        if not len(new[0]):
-            continue
-        if not begun:
-            begun = True
-            yield rows(tuple(x[:REACH] for x in new), None)
-        old = len(held[0])
-        held = tuple(np.concatenate([a, b]) for a, b in zip(held, new))
-        for step in range(1, REACH + 1):
-            later = np.arange(max(step, old), len(held[0]))
-            later = later[(held[0][later] == held[0][later - step]) & (held[1][later] == held[1][later - step])]
-            differing = (held[2][later] ^ held[2][later - step]).view(np.uint8).reshape(-1, 8)
-            later = later[(differing == 0).sum(axis=1) >= AGREEING]
-            yield rows(tuple(x[later] for x in held), held[3][later - step])
-        held = tuple(x[-REACH:] for x in held)
-    if begun:
-        yield rows(held, None)
-
-
-def _candidate_pairs(features: DataFrame) -> DataFrame:
-    """Pairs of different bags (a < b) that share a band's key and stand close together in its order."""
-    one_each = features.where("bag is not null").groupBy("bag").agg(F.first("keys").alias("keys"), F.first("orders").alias("orders"))
-    entries = one_each.select("bag", F.posexplode(F.arrays_zip("keys", "orders")).alias("band", "entry")).select(
-        "band", F.col("entry.keys").alias("key"), F.col("entry.orders").alias("place"), "bag"
-    )
-    order = ["band", "key", "place", "bag"]
-    found = saved(
-        entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "band int, key long, place long, bag long, other long"),
-        "near-neighbours",
+def _meetings(features: DataFrame) -> DataFrame:
+    """``key, bag, texts, blocks`` for all different bags that share a band's key with another."""
+    one_each = saved(features.where("bag is not null").groupBy("bag").agg(F.first("size").alias("size"), F.first("keys").alias("keys")), "near-keys")
+    entries = one_each.select("bag", "size", F.explode("keys").alias("key"))
+    blocks = F.ceil(F.greatest(F.col("texts") / BLOCK_TEXTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    shared = saved(
+        entries.groupBy("key").agg(F.count("*").alias("texts"), F.sum("size").alias("shingles")).where("texts > 1").select("key", "texts", blocks.alias("blocks")),
+        "near-shared",
     )
-    # Rows on both sides of a partition's border meet here; there are a few for each partition.
-    bucket = Window.partitionBy("band", "key").orderBy("place", "bag")
-    borders = found.where("other is null").drop("other").distinct()
-    later = borders.withColumn("later", F.array(*[F.lead("bag", k).over(bucket) for k in range(1, REACH + 1)]))
-    across = later.select("bag", F.explode("later").alias("other"))
-    pairs = found.select("bag", "other").union(across).where("other is not null and bag != other")
-    return pairs.select(F.least("bag", "other").alias("a"), F.greatest("bag", "other").alias("b")).distinct()
+    # Most keys have one bag; they drop out here and not after a shuffle.
+    return saved(likely_in(entries.select("key", "bag"), "key", shared.select("key"), shared.count()).join(shared, "key"), "near-meetings")
+
+
+def _few_paired(meetings: DataFrame) -> DataFrame:
+    """All pairs of bags (a < b) that meet among at most MAX_PAIRED."""
+    together = meetings.where(F.col("texts") <= MAX_PAIRED).groupBy("key").agg(F.collect_list("bag").alias("bags"))
+    return together.select(F.explode("bags").alias("a"), "bags").select("a", F.explode("bags").alias("b")).where("a < b").distinct()
+
+
+def _forest(similarity: float):
+    def links(table: pa.Table) -> pa.Table:
+        """Links that connect the texts of one table just as all links between them would."""
+        sets = [np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("elements")]
+        sizes = np.array([len(x) for x in sets])
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        # Shingles that only one text has cannot overlap.
+        number = np.cumsum(holders > 1) - 1
+        common = holders[column] > 1
+        column, owner = number[column[common]], owner[common]
+        order = np.argsort(column, kind="stable")
+        column, owner = column[order], owner[order]
+        both = np.zeros((len(sets), len(sets)))
+        for at in range(0, int(number[-1]) + 1, _COLUMNS):
+            part = slice(*np.searchsorted(column, [at, at + _COLUMNS]))
+            held = np.zeros((len(sets), _COLUMNS), np.float32)
+            held[owner[part], column[part] - at] = 1
+            both += held @ held.T
+        near = both >= similarity * (sizes[:, None] + sizes - both) - 1e-9
+        unseen, found = np.ones(len(sets), bool), []
+        for root in range(len(sets)):
+            waiting = [root] if unseen[root] else []
+            unseen[root] = False
+            while waiting:
+                one = waiting.pop()
+                new = np.flatnonzero(near[one] & unseen)
+                unseen[new] = False
+                found += [(one, other) for other in new]
+                waiting += new.tolist()
+        bags = table.column("bag").to_numpy()
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": bags[a], "b": bags[b]})
+
+    return links
+
+
+def _many_linked(meetings: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links between bags that meet among more than MAX_PAIRED: every two blocks of them come together in one task."""
+    own = F.pmod(F.xxhash64("bag"), F.col("blocks")).cast("int")
+    blocks = meetings.where(F.col("texts") > MAX_PAIRED).select("key", "bag", "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    tasks = blocks.where("blocks = 1 or own != other").select("key", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "bag")
+    return tasks.join(bags.select("bag", "elements"), "bag").groupBy("key", "one", "two").applyInArrow(_forest(similarity), "a long, b long").distinct()
 
 
 def _similar(similarity: float):
@@ -130,10 +138,11 @@ def _similar(similarity: float):
 
 
 def _links(features: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of bags whose multisets of shingles really overlap enough."""
-    pairs = saved(_candidate_pairs(features), "near-pairs")
-    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("bag")).distinct(), "near-wanted")
-    # Most documents are in no pair; they drop out here and not after a shuffle of all elements.
+    """Pairs of bags whose multisets of shingles really overlap enough; of large groups, as many as connect them."""
+    meetings = _meetings(features)
+    pairs = saved(_few_paired(meetings), "near-pairs")
+    wanted = saved(meetings.select("bag").distinct(), "near-wanted")
+    # Most documents meet no other; they drop out here and not after a shuffle of all elements.
     sought = likely_in(features.select("bag", "size", "elements"), "bag", wanted.withColumnRenamed("bag", "key"), wanted.count())
     # An inner join, as Spark would move a semi join in front of the filter.
     bags = saved(
@@ -145,7 +154,8 @@ def _links(features: DataFrame, similarity: float) -> DataFrame:
     possible = pairs.join(sizes[0], "a").join(sizes[1], "b").where(
         F.least("a_size", "b_size") >= similarity * F.greatest("a_size", "b_size")
     )
-    return possible.select("a", "b").join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_elements", "b_elements").mapInArrow(_similar(similarity), "a long, b long")
+    checked = possible.select("a", "b").join(sides[0], "a").join(sides[1], "b").select("a", "b", "a_elements", "b_elements").mapInArrow(_similar(similarity), "a long, b long")
+    return checked.union(_many_linked(meetings, bags, similarity))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -163,11 +173,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     of fewer than five words is one shingle. Rows that repeat both id and text
     share one fate. A null id sorts before every other.
 
-    Identical bags count as one from the start. Documents that share a band of
-    their BagMinHash signatures are not paired all with all: in each band they
-    are sorted by the rest of the signature, and each is compared with the next
-    few. Large groups therefore cost as much for each document as small ones,
-    and similar documents meet in several of the 25 orders.
+    Identical bags count as one from the start. All documents that share a band of
+    their BagMinHash signatures are compared with each other. Where many share one,
+    tasks compare blocks of them and return only the links that connect them, so
+    there is never a row for each pair of a large group.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
     features = saved(source.mapInArrow(_features, _FEATURES), "near-features")
