@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripstar.llm.common import rows_of, saved
 from tripstar.llm.exact_duplicates import exact_duplicates
-from tripstar.llm.language_id import detect_languages, fit_language_model
+from tripstar.llm.language_id import detect_languages, fit_language_model, has_letters
 from tripstar.llm.near_duplicates import near_duplicate_classes
 from tripstar.llm.packing import pack_documents
 from tripstar.llm.queries import tokenizer_path
@@ -20,8 +20,11 @@ from tripstar.session import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose text is in one of the learned languages; texts without letters go."""
-    languages = detect_languages(docs, fit_language_model(docs))
+    """Keep documents whose text has letters, in whatever language; without labels to learn from, too."""
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(has_letters(F.col("text")))
+    languages = detect_languages(docs, model)
     return rows_of(docs, languages.where("lang_pred != 'und'"))
 
 

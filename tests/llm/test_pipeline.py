@@ -22,6 +22,13 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert corpus_pipeline.without_exact_copies(spark, docs, "").where("doc_id < 40").count() == 40
 
 
+def test_documents_without_language_labels_stay(spark):
+    texts = {1: "plain words", 2: "漢字", 3: "123 !?", 4: None, 5: ""}
+    docs = documents(spark, texts).withColumn("lang", F.lit(None).cast("string"))
+    out = corpus_pipeline.known_language(spark, docs, "")
+    assert out.columns == docs.columns and {r["doc_id"] for r in out.collect()} == {1, 2}
+
+
 def test_run_packs_what_is_left(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed = corpus_pipeline.run(spark, folder)

@@ -158,6 +158,11 @@ def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     return train([bytes(r["data"]) for r in rows], [r["lang"] for r in rows])
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def detect_languages(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:
     """Predict the language of every whole text.
 
@@ -170,8 +175,8 @@ def detect_languages(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:
     there is no model. Other columns are ignored.
     """
     text = F.col("text").cast("string")
-    has_letters = F.coalesce(text.rlike(r"\p{L}"), F.lit(False)) & F.lit(model is not None)
-    source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), is_held_out(F.col("doc_id")).alias("held_out"), has_letters.alias("letters"), text.alias("text"))
+    judged_at_all = has_letters(text) & F.lit(model is not None)
+    source = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), is_held_out(F.col("doc_id")).alias("held_out"), judged_at_all.alias("letters"), text.alias("text"))
     if model is None:
         judged = source.withColumns({"guess": F.lit(""), "sure": F.lit(0.0)})
     else:
