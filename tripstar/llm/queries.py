@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.llm.exact_duplicates import exact_duplicates
 from tripstar.llm.language_id import detect_languages, fit_language_model
+from tripstar.llm.lexical_search import ranked_search
 from tripstar.llm.near_duplicates import near_duplicate_classes
 from tripstar.llm.packing import pack_documents
 from tripstar.llm.piece_transducer import encode_pieces
 from tripstar.llm.quality_votes import quality_verdicts
 from tripstar.llm.repeated_passages import repeated_passages
 from tripstar.llm.token_counts import token_counts
+from tripstar.llm.toxicity import fit_toxicity, toxicity_scores
 from tripstar.llm.url_verdicts import url_verdicts
 from tripstar.session import read_table
 
@@ -67,3 +69,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids."""
     return encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity_scores(docs, fit_toxicity(docs, read_table(spark, data_dir, "labels")))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents closest to every benchmark item, to find leaked test passages."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -19,8 +19,10 @@ LOOKALIKES = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
 }
-# What the writer's disguises cost, as negative log probabilities.
-_SUBSTITUTED, _INSERTED, _REPEATED = 1.0, 1.0, 0.3
+# What the writer's disguises cost, as negative log probabilities: a look-alike for a letter or
+# for nothing but itself, another sign inside a word that is meant or was put in, a look-alike
+# that was put in, and one more of three or more equal letters.
+_SUBSTITUTED, _LOOKALIKE_MEANT, _MEANT, _INSERTED, _INSERTED_LOOKALIKE, _REPEATED = 1.0, 7.0, 3.0, 1.0, 9.0, 0.3
 
 _SYMBOLS = 64
 _TABLED = 0x3000
@@ -100,12 +102,16 @@ class Restorer:
         """The restored form of a lower-cased word."""
         if not _DISGUISED.search(word):
             return word
-        cost, paths, previous = self.costs, {(0, 0): (0.0, None)}, ""
-        for character in word:
+        cost, paths = self.costs, {(0, 0): (0.0, None)}
+        for i, character in enumerate(word):
             own = _symbol(character)
-            options = [(character, own, 0.0)]
+            inside = own == 0 and 0 < i < len(word) - 1
+            options = [(character, own, _LOOKALIKE_MEANT if character in LOOKALIKES else _MEANT if inside else 0.0)]
             options += [(letter, ord(letter) - 96, _SUBSTITUTED) for letter in LOOKALIKES.get(character, "")]
-            skipped = _INSERTED if own == 0 else _REPEATED if character == previous else None
+            if own:
+                skipped = _REPEATED if i and character == word[i - 1] and character * 3 in word[max(i - 2, 0) : i + 3] else None
+            else:
+                skipped = _INSERTED_LOOKALIKE if character in LOOKALIKES else _INSERTED
             best: dict = {}
             for (before, last), (spent, trail) in paths.items():
                 if skipped is not None and (spent + skipped, 0) < (best.get((before, last), (np.inf,))[0], 1):
@@ -115,7 +121,7 @@ class Restorer:
                     state = (last if symbol else 0, symbol)
                     if total < best.get(state, (np.inf,))[0]:
                         best[state] = (total, (trail, letter))
-            paths, previous = best, character
+            paths = best
         ends = [(spent + float(cost[before, last, 0]), i, trail) for i, ((before, last), (spent, trail)) in enumerate(paths.items())]
         trail, letters = min(ends, key=lambda e: e[:2])[2], []
         while trail:
@@ -157,7 +163,7 @@ class _Weights(dict):
         return value
 
 
-def fit_weights(texts: list[list[str]], labels: np.ndarray, importance: np.ndarray, rounds: int = 300, penalty: float = 2e-4) -> tuple[float, dict[str, float]]:
+def fit_weights(texts: list[list[str]], labels: np.ndarray, importance: np.ndarray, rounds: int = 200, penalty: float = 3e-3) -> tuple[float, dict[str, float]]:
     """Logistic regression with a preference for few features (accelerated proximal gradient).
 
     A feature's value in a text is the number of different words that have it,
@@ -174,7 +180,7 @@ def fit_weights(texts: list[list[str]], labels: np.ndarray, importance: np.ndarr
     values = values / scale[columns]
     share = importance / importance.sum()
     weights = ahead = np.zeros(len(names))
-    bias = bias_ahead = 0.0
+    bias = bias_ahead = float(np.log((share @ labels) / (share @ (1 - labels))))
     # The largest curvature, by power iteration, sets the step.
     probe = np.ones(len(names))
     for _ in range(15):
