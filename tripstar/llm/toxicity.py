@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -138,19 +139,19 @@ class Restorer:
         return " ".join(map(self.word, self.joined(text).split()))
 
 
-def word_features(restored: str) -> list[str]:
-    """What the scorer sees of a restored word: its beginnings and, with a mark, the whole."""
+def word_features(restored: str) -> list[int]:
+    """What the scorer sees of a restored word: short codes of its beginnings and of the whole."""
     found = []
     for word in _WORDS.findall(restored):
-        found += [word[:k] for k in range(3, min(len(word), 8))]
-        found.append(word + ".")
+        found += [zlib.crc32(word[:k].encode()) for k in range(3, min(len(word), 8))]
+        found.append(zlib.crc32(word.encode() + b"."))
     return found
 
 
 class _Weights(dict):
     """The weight of each word as written, worked out when it is first seen; starts anew when full."""
 
-    def __init__(self, restorer: Restorer, weights: dict[str, float]):
+    def __init__(self, restorer: Restorer, weights: dict[int, float]):
         super().__init__()
         self.restorer, self.weights = restorer, weights
 
@@ -163,18 +164,16 @@ class _Weights(dict):
         return value
 
 
-def fit_weights(texts: list[list[str]], labels: np.ndarray, importance: np.ndarray, rounds: int = 200, penalty: float = 3e-3) -> tuple[float, dict[str, float]]:
+def fit_weights(texts: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, importance: np.ndarray, rounds: int = 200, penalty: float = 3e-3) -> tuple[float, dict[int, float]]:
     """Logistic regression with a preference for few features (accelerated proximal gradient).
 
-    A feature's value in a text is the number of different words that have it,
-    damped by a logarithm. Features of fewer than three texts are left out.
+    Each text has its features and, for each, the number of different words that
+    have it. Features of fewer than three texts are left out.
     """
-    names: dict[str, int] = {}
-    cells = [np.unique([names.setdefault(f, len(names)) for f in features], return_counts=True) for features in texts]
-    rows = np.repeat(np.arange(len(texts)), [len(c[0]) for c in cells])
-    columns = np.concatenate([c[0] for c in cells]).astype(np.int64)
-    values = np.concatenate([c[1] for c in cells]).astype(float)
-    often = np.bincount(columns, minlength=len(names))[columns] >= 3
+    names, columns = np.unique(np.concatenate([t[0] for t in texts]), return_inverse=True)
+    rows = np.repeat(np.arange(len(texts)), [len(t[0]) for t in texts])
+    values = np.concatenate([t[1] for t in texts]).astype(float)
+    often = np.bincount(columns)[columns] >= 3
     rows, columns, values = rows[often], columns[often], values[often]
     scale = np.sqrt(np.bincount(columns, values**2, len(names)) / len(texts) + 1e-3)
     values = values / scale[columns]
@@ -197,7 +196,7 @@ def fit_weights(texts: list[list[str]], labels: np.ndarray, importance: np.ndarr
         faster = (1 + np.sqrt(1 + 4 * speed * speed)) / 2
         ahead, bias_ahead = new + (speed - 1) / faster * (new - weights), new_bias + (speed - 1) / faster * (new_bias - bias)
         weights, bias, speed = new, new_bias, faster
-    return float(bias), {name: float(weights[i] / scale[i]) for name, i in names.items() if weights[i]}
+    return float(bias), {int(names[i]): float(weights[i] / scale[i]) for i in np.flatnonzero(weights)}
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -205,7 +204,7 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[Restorer, float, dict[str, float]]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> tuple[Restorer, float, dict[int, float]]:
     """Learn the letter model from all texts and the scorer from labelled ones.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; the largest counts if an id
@@ -229,18 +228,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
         for batch in batches:
             for toxic, text in zip(batch.column("_toxic"), batch.column("text")):
                 words = sorted(set(restorer.joined(text.as_py() or "").split()))
-                found = [f for word in words for f in word_features(restorer.word(word))]
-                yield pa.RecordBatch.from_pydict({"toxic": pa.array([toxic.as_py()], pa.int32()), "features": pa.array([" ".join(found)])})
+                codes, often = np.unique(np.array([f for word in words for f in word_features(restorer.word(word))], np.uint32), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"toxic": pa.array([toxic.as_py()], pa.int32()), "codes": [codes.tobytes()], "often": [often.astype(np.uint32).tobytes()]})
 
-    rows = sample.mapInArrow(features, "toxic int, features string").orderBy("toxic", "features").collect()
+    rows = sample.mapInArrow(features, "toxic int, codes binary, often binary").orderBy("toxic", "codes").collect()
     toxic = np.array([r["toxic"] for r in rows], float)
     if not 0 < toxic.sum() < len(toxic):
         return restorer, -30.0 if not toxic.sum() else 30.0, {}
     weight = np.where(toxic == 1, sizes[1] / toxic.sum(), sizes[0] / (len(toxic) - toxic.sum()))
-    return restorer, *fit_weights([r["features"].split() for r in rows], toxic, weight)
+    return restorer, *fit_weights([(np.frombuffer(r["codes"], np.uint32), np.frombuffer(r["often"], np.uint32)) for r in rows], toxic, weight)
 
 
-def toxicity_scores(docs: DataFrame, model: tuple[Restorer, float, dict[str, float]], with_text: bool = False) -> DataFrame:
+def toxicity_scores(docs: DataFrame, model: tuple[Restorer, float, dict[int, float]], with_text: bool = False) -> DataFrame:
     """Score every whole text for toxicity.
 
     Disguised words are restored first: look-alike characters, letters apart and
