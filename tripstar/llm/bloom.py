@@ -13,7 +13,7 @@ BITS_PER_KEY = 10
 PROBES = 7
 # ``bloom_test`` writes its filter into the query plan, so that has to stay short.
 MAX_KEYS = 20_000
-# ``likely_in`` broadcasts 10 bits for each key and some more for the table: about 250 MB for so many.
+# ``marked_likely`` broadcasts 10 bits for each key and some more for the table: about 250 MB for so many.
 MAX_BROADCAST_KEYS = 100_000_000
 _BLOCK_KEYS, _BLOCK_BITS = 200, 2048
 
@@ -51,15 +51,18 @@ def bloom_test(keys: DataFrame, number: int, seed: int = 0) -> Callable[[Column]
     return test
 
 
-def likely_in(rows: DataFrame, column: str, keys: DataFrame, number: int) -> DataFrame:
-    """The rows whose ``column`` is a ``key`` of the other table, and a few per cent of the others.
+def marked_likely(rows: DataFrame, column: str, keys: DataFrame, number: int, mark: str) -> DataFrame:
+    """``rows`` with a column that is true if ``column`` is a ``key`` of the other table, and for a few per cent of the others.
 
-    Put before an exact join, it spares most rows the shuffle. The filter is a
-    broadcast table of small blocks, each with the bits of the keys that fall into
-    it. For more than MAX_BROADCAST_KEYS keys, all rows are returned.
+    The filter is a broadcast table of small blocks, each with the bits of the keys
+    that fall into it. More than MAX_BROADCAST_KEYS keys are taken in several parts,
+    each with the rows that can only match there.
     """
-    if number > MAX_BROADCAST_KEYS:
-        return rows
+    parts = math.ceil(number / MAX_BROADCAST_KEYS)
+    if parts > 1:
+        part = lambda key: F.pmod(F.xxhash64(F.lit(-2), key), F.lit(parts))
+        each = [marked_likely(rows.where(part(F.col(column)) == i), column, keys.where(part(F.col("key")) == i), number // parts, mark) for i in range(parts)]
+        return reduce(DataFrame.union, each)
     blocks = max(1, number // _BLOCK_KEYS)
 
     def block(key: Column) -> Column:
@@ -74,5 +77,13 @@ def likely_in(rows: DataFrame, column: str, keys: DataFrame, number: int) -> Dat
         F.getbit(F.coalesce(F.col("_words")[F.floor(p / 64)], F.lit(0).cast("long")), (p % 64).cast("int")) == 1
         for p in _probes(F.col(column), 0, _BLOCK_BITS)[:4]
     ]
-    found = rows.withColumn("_block", block(F.col(column))).join(F.broadcast(table), "_block")
-    return found.where(reduce(lambda a, b: a & b, bit)).select(rows.columns)
+    found = rows.withColumn("_block", block(F.col(column))).join(F.broadcast(table), "_block", "left")
+    return found.select(*rows.columns, F.coalesce(F.col("_words").isNotNull() & reduce(lambda a, b: a & b, bit), F.lit(False)).alias(mark))
+
+
+def likely_in(rows: DataFrame, column: str, keys: DataFrame, number: int) -> DataFrame:
+    """The rows whose ``column`` is a ``key`` of the other table, and a few per cent of the others.
+
+    Put before an exact join, it spares most rows the shuffle.
+    """
+    return marked_likely(rows, column, keys, number, "_likely").where("_likely").select(rows.columns)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripstar.llm.bloom import marked_likely
 from tripstar.session import new_run_dir
 
 _MASK = (1 << 64) - 1
@@ -108,15 +109,31 @@ def text_bytes(scalar) -> np.ndarray:
     return np.frombuffer(scalar.as_buffer(), np.uint8) if scalar.is_valid else np.zeros(0, np.uint8)
 
 
-def rows_of(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` (xxhash64 of the text) are in ``chosen``.
+def touched_and_rest(docs: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split ``docs``: rows joined with ``touched`` by ``doc_id`` and ``text_hash`` (xxhash64 of the text), and all others.
 
-    With ``once``, only one of the rows that share both.
+    The first part has the other columns of ``touched``, null where a row only
+    seemed to match. The rest, most rows as a rule, never moves between executors,
+    so whole texts are not shuffled for the sake of a few.
     """
-    keys = chosen.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
-    found = marked.join(keys, marked["doc_id"].eqNullSafe(keys["_id"]) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-    if once:
-        same = Window.partitionBy("doc_id", "_text_hash").orderBy("_text_hash")
-        found = found.withColumn("_nth", F.row_number().over(same)).where("_nth = 1")
-    return found.select(docs.columns)
+    code = lambda doc_id, text_hash: F.xxhash64(F.coalesce(doc_id.cast("long"), F.lit(-1)), text_hash)
+    keys = touched.select(code(F.col("doc_id"), F.col("text_hash")).alias("key"))
+    coded = docs.withColumn("_text_hash", F.xxhash64("text")).withColumn("_code", code(F.col("doc_id"), F.col("_text_hash")))
+    marked = marked_likely(coded, "_code", keys, touched.count(), "_touched")
+    named = touched.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    likely = marked.where("_touched")
+    found = likely.join(named, likely["doc_id"].eqNullSafe(named["_id"]) & (likely["_text_hash"] == named["_hash"]), "left")
+    return found.drop("_id", "_hash", "_code", "_touched"), marked.where("not _touched").select(docs.columns)
+
+
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``verdicts`` (``doc_id``, ``text_hash``, ``kept``, one for each row) drops.
+
+    Of rows that share both id and text, as many stay as have a verdict to stay.
+    """
+    counts = verdicts.groupBy("doc_id", "text_hash").agg(F.count_if("kept").alias("_stay"), F.count("*").alias("_rows"))
+    dropped = saved(counts.where("_stay < _rows").drop("_rows"), "dropped-rows")
+    touched, rest = touched_and_rest(docs, dropped)
+    same = Window.partitionBy("doc_id", "_text_hash").orderBy("_text_hash")
+    left = touched.where("_stay is null or _stay > 0").withColumn("_nth", F.row_number().over(same)).where("_stay is null or _nth <= _stay")
+    return rest.union(left.select(docs.columns))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tripstar.llm.bloom import likely_in
-from tripstar.llm.common import run_hashes, saved, text_bytes, words_of
+from tripstar.llm.common import run_hashes, saved, text_bytes, touched_and_rest, words_of
 
 MIN_PASSAGE_WORDS = 25
 
@@ -97,15 +97,12 @@ def _without(text: pd.Series, spans: pd.Series) -> pd.Series:
             at = span["stop"] + whole.startswith(" ", span["stop"])
         return "".join([*kept, whole[at:]])
 
-    return pd.Series([None if s is None else cut(t, s) for t, s in zip(text, spans)], dtype=object)
+    return pd.Series([t if s is None else cut(t, s) for t, s in zip(text, spans)], dtype=object)
 
 
 def without_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the given passages cut out of ``text``; all rows and columns stay."""
-    cuts = passages.groupBy(F.col("doc_id").alias("_cut_id"), F.col("text_hash").alias("_cut_hash")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cuts")
-    )
-    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(cuts["_cut_id"]) & (F.xxhash64(docs["text"]) == cuts["_cut_hash"]), "left")
-    shorter = _without(F.when(F.col("_cuts").isNotNull(), docs["text"]), F.col("_cuts"))
-    text = F.when(F.col("_cuts").isNotNull(), shorter).otherwise(docs["text"])
-    return joined.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    cuts = passages.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("_cuts"))
+    touched, rest = touched_and_rest(docs, saved(cuts, "passage-cuts"))
+    text = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("_cuts")))
+    return rest.union(touched.select(*(text.alias(c) if c == "text" else F.col(c) for c in docs.columns)))
