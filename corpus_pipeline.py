@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.common import rows_of, saved
+from tripstar.llm.common import kept_rows, saved
 from tripstar.llm.exact_duplicates import exact_duplicates
 from tripstar.llm.language_id import detect_languages, fit_language_model, has_letters
 from tripstar.llm.near_duplicates import near_duplicate_classes
@@ -25,18 +25,17 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     if model is None:
         return docs.where(has_letters(F.col("text")))
     languages = detect_languages(docs, model)
-    return rows_of(docs, languages.where("lang_pred != 'und'"))
+    return kept_rows(docs, languages.select("doc_id", "text_hash", (F.col("lang_pred") != "und").alias("kept")))
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of identical texts."""
-    groups = exact_duplicates(docs)
-    return rows_of(docs, groups.where("kept"), once=True)
+    return kept_rows(docs, exact_duplicates(docs))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each class of near copies."""
-    return rows_of(docs, near_duplicate_classes(docs).where("kept"))
+    return kept_rows(docs, near_duplicate_classes(docs))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
