@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("trip_records", "trip_csv_lines", "zone_lookup", "zone_updates", "code_members", "events")
+TABLES = ("trip_records", "trip_csv_lines", "zone_lookup", "zone_updates", "code_members", "holidays", "events")
 
 
 def data_dir(scale: str) -> str:

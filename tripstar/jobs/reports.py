@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripstar.jobs.calendar import HOLIDAYS_CTE
 from tripstar.jobs.common import (
     CODE_NAMES_CTE,
     FACT_VIEW_SELECT,
@@ -19,7 +20,11 @@ from tripstar.jobs.common import (
     trip_star,
 )
 from tripstar.operators import quality, reports
-from tripstar.operators.loader import LENIENT, STRICT
+from tripstar.operators.calendar_dim import file_month_range, mark_holidays
+from tripstar.operators.forecast import zone_hour_forecast
+from tripstar.operators.loader import LENIENT, STRICT, eligibility
+from tripstar.session import DEFAULT_LOAD_TIME
+from tripstar.sources import tables
 
 
 def vendor_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,6 +100,31 @@ def reject_reasons_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def holiday_demand_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trips of each holiday against ordinary days of the same weekday."""
+    star = trip_star(spark, sf_dir, LENIENT)
+    return reports.holiday_demand(star.facts, mark_holidays(star.calendar, tables.holidays(spark, sf_dir), DEFAULT_LOAD_TIME))
+
+
+def zone_hour_demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hourly trips per pickup zone in the last loaded month, forecast from the months before."""
+    star = trip_star(spark, sf_dir, LENIENT)
+    last = file_month_range(star.stage)[1]
+    return zone_hour_forecast(star.facts, star.calendar, last.replace(day=1), last)
+
+
+def fact_total_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the totals of loaded trips are from the sums of their parts, per loader and source file."""
+    parts = [quality.total_reconciliation(trip_star(spark, sf_dir, rules).outcomes, rules.name) for rules in (STRICT, LENIENT)]
+    return parts[0].unionByName(parts[1])
+
+
+def late_pickups_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per source file that a load would reject for their times."""
+    stage = tables.trip_stage(spark, sf_dir)
+    return quality.late_pickups_by_file(stage, eligibility(STRICT), *file_month_range(stage))
+
+
 def fact_preview(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` lenient facts by stage_id."""
     star = trip_star(spark, sf_dir, LENIENT)
@@ -244,3 +274,42 @@ UNION ALL
  SELECT 'lenient', archivo_origen, reason, CAST(count(*) AS BIGINT)
  FROM outcomes WHERE reason IS NOT NULL GROUP BY 2, 3)
 """
+
+
+HOLIDAY_DEMAND_COMPARISON_SQL = f"""WITH {LENIENT_LOAD_CTES}, {HOLIDAYS_CTE},
+days AS (SELECT CAST(d AS DATE) AS fecha FROM range(TIMESTAMP '2019-01-01', TIMESTAMP '2019-07-01', INTERVAL 1 DAY) t(d)),
+counted AS (
+  SELECT days.fecha, listed.fecha IS NOT NULL AS es_feriado, nombre, isodow(days.fecha) AS dia, COALESCE(n, 0) AS n
+  FROM days LEFT JOIN listed ON days.fecha = listed.fecha
+  LEFT JOIN (SELECT CAST(pickup_ts AS DATE) AS fecha, count(*) AS n FROM facts GROUP BY 1) f ON days.fecha = f.fecha),
+usual AS (SELECT dia, avg(n) AS habituales FROM counted WHERE NOT es_feriado GROUP BY 1)
+SELECT fecha, nombre AS nombre_feriado, CAST(n AS BIGINT) AS viajes, habituales AS viajes_habituales,
+  CASE WHEN habituales > 0 THEN n / habituales END AS proporcion
+FROM counted LEFT JOIN usual USING (dia) WHERE es_feriado"""
+
+LATE_PICKUPS_BY_FILE_SQL = """WITH named AS (
+  SELECT *, TRY_CAST(regexp_extract(archivo_origen, '(\\d{4}-\\d{2})', 1) || '-01' AS TIMESTAMP) AS mes,
+    abs(year(tpep_pickup_datetime) - year(mes)) >= 2 AS lejano,
+    procesado = false AND tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+      AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL
+      AND NOT (tpep_pickup_datetime >= TIMESTAMP '2019-01-01' AND tpep_pickup_datetime < TIMESTAMP '2019-07-01'
+        AND tpep_dropoff_datetime >= TIMESTAMP '2019-01-01' AND tpep_dropoff_datetime < TIMESTAMP '2019-07-01') AS tarde
+  FROM trip_records)
+SELECT archivo_origen, count(*) AS filas,
+  CASE WHEN any_value(mes) IS NOT NULL THEN count(*) FILTER (NOT lejano AND tpep_pickup_datetime < mes) END AS antes_del_mes,
+  CASE WHEN any_value(mes) IS NOT NULL THEN count(*) FILTER (lejano) END AS anio_lejano,
+  count(*) FILTER (tarde) AS rechazos_tiempo
+FROM named GROUP BY archivo_origen"""
+
+
+def _reconciliation_sql(rules: str, ctes: str) -> str:
+    return f"""(WITH {ctes},
+gaps AS (
+  SELECT archivo_origen, monto_total_usd - (tarifa_base_usd + recargo_usd + impuesto_mta_usd + propina_usd + peaje_usd + mejora_recargo_usd) AS gap
+  FROM facts JOIN trip_records USING (stage_id))
+SELECT '{rules}' AS loader, archivo_origen, count(*) AS viajes, count(*) FILTER (gap <> 0) AS descuadrados,
+  CAST(sum(gap) AS DECIMAL(18,2)) AS diferencia_neta, CAST(sum(abs(gap)) AS DECIMAL(18,2)) AS diferencia_absoluta
+FROM gaps GROUP BY archivo_origen)"""
+
+
+FACT_TOTAL_RECONCILIATION_SQL = _reconciliation_sql("strict", STRICT_LOAD_CTES) + " UNION ALL " + _reconciliation_sql("lenient", LENIENT_LOAD_CTES)

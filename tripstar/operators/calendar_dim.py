@@ -150,3 +150,25 @@ class DayKeys:
         return joined.withColumn(key_col, (F.col(f"_base_{tag}") + offset).cast("long")).drop(
             f"_fecha_{tag}", f"_base_{tag}"
         )
+
+
+def mark_holidays(dim: DataFrame, holidays: DataFrame, at: datetime) -> DataFrame:
+    """The calendar with the minutes of every listed date marked as holiday, and no others.
+
+    ``holidays`` has fecha, nombre, listed_at and holiday_id; of several rows for a
+    date the one listed last counts, then the one with the highest id. A NULL name
+    leaves a holiday without a name. Listed dates outside the calendar are ignored.
+    ``actualizacion_fecha`` moves to ``at`` only where a value really changes.
+    """
+    latest = holidays.where(F.col("fecha").isNotNull()).groupBy(F.col("fecha").alias("_fecha")).agg(
+        F.max(F.struct("listed_at", "holiday_id", "nombre"))["nombre"].alias("_nombre")
+    )
+    joined = dim.join(maybe_broadcast(latest, latest.count()), F.to_date("fecha_completa") == F.col("_fecha"), "left")
+    listed = F.col("_fecha").isNotNull()
+    same = listed.eqNullSafe(F.col("es_feriado")) & F.col("_nombre").eqNullSafe(F.col("nombre_feriado"))
+    new = {
+        "es_feriado": listed,
+        "nombre_feriado": F.col("_nombre"),
+        "actualizacion_fecha": F.when(same, F.col("actualizacion_fecha")).otherwise(ntz(at)),
+    }
+    return joined.select([new.get(c, F.col(c)).alias(c) for c in dim.columns])

@@ -8,6 +8,7 @@ the join that finds unmatched keys is small at any fact size.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.functions.numeric import exact_sum, rounded_mean
+from tripstar.schemas import DECIMAL_MEASURES
 from tripstar.seeds import METRIC_LABELS, ORPHAN_LABELS, ROW_COUNT_LABELS
 
 METRIC_TYPE = T.DecimalType(16, 6)
@@ -235,3 +237,40 @@ def reject_reasons_by_file(outcomes: DataFrame, loader: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("long").alias("rows"))
         .select(F.lit(loader).alias("loader"), "archivo_origen", "reason", "rows")
     )
+
+
+def late_pickups_by_file(stage: DataFrame, strict_rows: Column, first: date, last: date) -> DataFrame:
+    """Per source file: rows, pickups before the file's month, pickups in a far year, and rows a strict load rejects for time.
+
+    A pickup two or more years away from the file's year counts as far and not as
+    before the month. Both are NULL if the file name has no month. ``strict_rows``
+    tells which rows the strict load takes; it rejects those with a pickup or
+    drop-off outside the calendar, ``first`` to ``last``.
+    """
+    pickup = F.col("tpep_pickup_datetime")
+    month = F.concat(F.regexp_extract("archivo_origen", r"(\d{4}-\d{2})", 1), F.lit("-01")).try_cast("timestamp_ntz")
+    far = F.abs(F.year(pickup) - F.year("_month")) >= 2
+    outside = lambda ts: ~F.to_date(ts).between(F.lit(first), F.lit(last))
+    late = strict_rows & (outside("tpep_pickup_datetime") | outside("tpep_dropoff_datetime"))
+    counts = stage.withColumn("_month", month).groupBy("archivo_origen").agg(
+        F.count(F.lit(1)).cast("long").alias("filas"),
+        F.count_if(~far & (pickup < F.col("_month"))).alias("_before"),
+        F.count_if(far).alias("_far"),
+        F.count_if(late).cast("long").alias("rechazos_tiempo"),
+        F.max("_month").alias("_month"),
+    )
+    known = lambda name: F.when(F.col("_month").isNotNull(), F.col(name)).cast("long")
+    return counts.select("archivo_origen", "filas", known("_before").alias("antes_del_mes"), known("_far").alias("anio_lejano"), "rechazos_tiempo")
+
+
+def total_reconciliation(outcomes: DataFrame, loader: str) -> DataFrame:
+    """Per source file: loaded trips whose total differs from the sum of its parts, and by how much."""
+    parts = reduce(lambda a, b: a + b, [F.col(c) for c in DECIMAL_MEASURES if c not in ("distancia_millas", "monto_total_usd")])
+    money = T.DecimalType(18, 2)
+    gap = (F.col("monto_total_usd") - parts).cast(money)
+    return outcomes.where(F.col("reason").isNull()).select("archivo_origen", gap.alias("_gap")).groupBy("archivo_origen").agg(
+        F.count(F.lit(1)).cast("long").alias("viajes"),
+        F.count_if(F.col("_gap") != 0).cast("long").alias("descuadrados"),
+        F.sum("_gap").cast(money).alias("diferencia_neta"),
+        F.sum(F.abs("_gap")).cast(money).alias("diferencia_absoluta"),
+    ).select(F.lit(loader).alias("loader"), "archivo_origen", "viajes", "descuadrados", "diferencia_neta", "diferencia_absoluta")

@@ -301,3 +301,21 @@ def borough_flows(facts: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("distrito_recogida", "distrito_destino")
         .agg(F.sum("n").cast("long").alias("viajes"), F.sum("s").cast(MONEY_SUM).alias("ingreso"))
     )
+
+
+def holiday_demand(facts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Trips on each holiday against the mean of ordinary days of the same weekday.
+
+    Days without trips count as 0; without an ordinary day to compare with, the
+    mean and the ratio are NULL.
+    """
+    per_day = _by_pickup_time(facts, calendar, {"n": F.count(F.lit(1))}).groupBy(F.to_date("fecha_completa").alias("fecha")).agg(F.sum("n").alias("n"))
+    days = calendar.where((F.col("hora") == 0) & (F.col("minuto") == 0)).select(
+        F.to_date("fecha_completa").alias("fecha"), "dia_semana", "es_feriado", "nombre_feriado"
+    )
+    counted = days.join(per_day, "fecha", "left").withColumn("viajes", F.coalesce("n", F.lit(0)).cast("long"))
+    usual = counted.where(~F.col("es_feriado")).groupBy("dia_semana").agg(F.avg("viajes").alias("viajes_habituales"))
+    return counted.where("es_feriado").join(maybe_broadcast(usual, 7), "dia_semana", "left").select(
+        "fecha", "nombre_feriado", "viajes", "viajes_habituales",
+        F.when(F.col("viajes_habituales") > 0, F.col("viajes") / F.col("viajes_habituales")).alias("proporcion"),
+    )

@@ -8,6 +8,8 @@ failure skips what is committed and redoes the rest.
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -23,12 +25,14 @@ from tripstar.operators.calendar_dim import (
 )
 from tripstar.operators.loader import (
     LENIENT,
+    REASONS,
     LoadDimensions,
     LoadRules,
     classify,
     eligibility,
     pickup_window,
 )
+from tripstar.operators.common import maybe_broadcast
 from tripstar.plans.warehouse import LoadInterrupted, Warehouse
 from tripstar.sources.csv_lines import latest_deliveries, parse_lines, stage_rows
 
@@ -162,6 +166,45 @@ def load_pending(wh: Warehouse, rules: LoadRules, at: datetime) -> int:
     return batch_id
 
 
+def retry_rejected(wh: Warehouse, rules: LoadRules, at: datetime, reasons: tuple[str, ...] = REASONS) -> int | None:
+    """Judge the rows rejected for ``reasons`` again with the current dimensions.
+
+    Their new outcomes become visible and the old ones disappear in one commit.
+    Loaded trips are neither read nor written. Returns the batch id, or None if
+    there is nothing to retry.
+    """
+    rejected = wh.rejects().where(F.col("reason").isin(*reasons)).select("stage_id")
+    number = rejected.count()
+    if not number:
+        return None
+    rows = wh.stage().join(maybe_broadcast(rejected, number), "stage_id", "left_semi")
+    batch_id = wh.next_batch_id()
+    wh.write_results(classify(rows, load_dimensions(wh), rules, at), batch_id)
+    wh.commit(batch_id, rules.name, at, retried=reasons)
+    return batch_id
+
+
+def keep_current(wh: Warehouse, files: list[str], rules: LoadRules, origin: datetime, at: datetime) -> None:
+    """Bring the facts up to date after ``files`` were staged.
+
+    The calendar grows to the end of the latest month that the file names have,
+    the files' own zones are added and the pending rows are loaded. If the calendar
+    grew, rows that were rejected for their times get another try. So the facts
+    don't depend on the order in which files arrive. A repeated call changes nothing.
+    """
+    new = wh.stage().where(F.col("archivo_origen").isin(*files))
+    months = sorted(m[1] for f in files if (m := re.search(r"(\d{4}-\d{2})", f or "")))
+    last = month_end(*map(int, months[-1].split("-"))) if months else None
+    covered = wh.size_bound("dim_tiempo") or 0
+    if last and day_count(origin.date(), last) > covered:
+        wh.calendar_grows(at)
+        build_calendar(wh, origin.date() + timedelta(days=covered), last, at, origin=origin)
+    add_zones_for(wh, new, at)
+    load_pending(wh, rules, at)
+    if wh.awaits_retry():
+        retry_rejected(wh, rules, at, ("time",))
+
+
 def number_rows(rows: DataFrame) -> DataFrame:
     """Add ``_rank`` (0-based position in stage_id order) without a global sort in one task.
 
@@ -271,12 +314,14 @@ def incremental_month_load(
     rules: LoadRules,
     origin: datetime,
     at: datetime,
+    then: Callable[[], object] | None = None,
 ) -> list[str]:
     """Stage and load the source files of ``arriving`` one month at a time.
 
     For each file, in the order of the month in its name: its rows are staged,
     the calendar is extended to the end of that month, zones the file uses are
-    added, and the pending rows are loaded as one committed batch.
+    added, and the pending rows are loaded as one committed batch. ``then`` is
+    called after each file.
     """
     month = F.regexp_extract(F.col("archivo_origen"), r"(\d{4}-\d{2})", 1)
     files = sorted(
@@ -302,6 +347,8 @@ def incremental_month_load(
             calendar_end = last_day
         add_zones_for(wh, wh.stage().where(F.col("archivo_origen") == name), at)
         load_pending(wh, rules, at)
+        if then:
+            then()
     return [name for _, name in files]
 
 

@@ -81,6 +81,7 @@ LEDGER_FIELDS: list[tuple[str, T.DataType]] = [
     ("all_files", T.BooleanType()),
     ("at", TS),
     ("high_water", T.LongType()),
+    ("retried", T.StringType()),
 ]
 LEDGER_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in LEDGER_FIELDS])
 CATALOG_SCHEMA = "table_name string, version int, path string, external boolean, size_bound long"
@@ -96,6 +97,7 @@ class LedgerEvent:
     all_files: bool | None
     at: datetime | None
     high_water: int | None = None
+    retried: str | None = None
 
 
 class LoadInterrupted(RuntimeError):
@@ -268,14 +270,31 @@ class Warehouse:
         commits = [e.batch_id for e in self._events if e.event == "commit"]
         return max(commits, default=0)
 
+    def committed_batches(self) -> list[int]:
+        return [e.batch_id for e in self._events if e.event == "commit"]
+
     def next_batch_id(self) -> int:
         return self.last_committed_batch() + 1
 
-    def commit(self, batch_id: int, loader: str, at: datetime) -> None:
-        """Publish a written batch: its facts, rejects and processed marks become visible."""
+    def commit(self, batch_id: int, loader: str, at: datetime, retried: tuple[str, ...] = ()) -> None:
+        """Publish a written batch: its facts, rejects and processed marks become visible.
+
+        ``retried`` names the reasons whose rejects the batch has judged anew. All
+        earlier rejects of these reasons give way to its results in the same step.
+        """
         self._append_event(event="commit", batch_id=batch_id, loader=loader,
+                           archivo_origen=None, all_files=None, at=at, retried=",".join(retried) or None)
+
+    def calendar_grows(self, at: datetime) -> None:
+        """Record, before the calendar is extended, that rows rejected for their times deserve another try."""
+        self._append_event(event="calendar", batch_id=self.last_committed_batch(), loader=None,
                            archivo_origen=None, all_files=None, at=at)
 
+    def awaits_retry(self) -> bool:
+        """Whether the calendar has grown since rows rejected for their times were last judged."""
+        grown = max((e.seq for e in self._events if e.event == "calendar" and e.batch_id), default=0)
+        return grown > max((e.seq for e in self._events if "time" in (e.retried or "").split(",")), default=0)
+
     def cover(self, loader: str, high_water: int, at: datetime) -> None:
         """Record that every row ``loader`` may take with stage_id up to
         ``high_water`` has a committed result."""
@@ -321,19 +340,55 @@ class Warehouse:
             return F.lit(True)
         return file_col.eqNullSafe(F.lit(event.archivo_origen))
 
-    def _cleared(self) -> Column:
-        """Whether a reset has cleared a stage row's input flag; rows that came later keep theirs."""
-        cleared = F.lit(False)
-        for e in self._resets():
-            then = F.lit(True) if e.high_water is None else F.col("stage_id") <= F.lit(int(e.high_water))
-            cleared = cleared | (self._in_scope(e, F.col("archivo_origen")) & then)
-        return cleared
+    def _latest_resets(self) -> tuple[LedgerEvent | None, list[LedgerEvent]]:
+        """The latest reset of all files, and the latest one of each single file after it."""
+        every = max((e for e in self._resets() if e.all_files), key=lambda e: e.seq, default=None)
+        single = {e.archivo_origen: e for e in self._resets() if not e.all_files and (every is None or e.seq > every.seq)}
+        return every, list(single.values())
+
+    def _with_reset(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the batch (``_reset_batch``) and stage_id (``_reset_id``) up to which a reset covers them, or NULL.
+
+        Resets of single files are joined as a small table of one row per file, so
+        plans stay short however many there were.
+        """
+        every, single = self._latest_resets()
+        top = 2**62
+        ids = lambda e: top if e.high_water is None else int(e.high_water)
+        batch, high = (F.lit(None if every is None else v).cast("long") for v in (every and every.batch_id, every and ids(every)))
+        if not single:
+            return rows.withColumns({"_reset_batch": batch, "_reset_id": high})
+        table = self.spark.createDataFrame([(e.archivo_origen, int(e.batch_id), ids(e)) for e in single], "_file string, _batch long, _id long")
+        joined = rows.join(maybe_broadcast(table, len(single)), F.col("archivo_origen").eqNullSafe(F.col("_file")), "left")
+        return joined.withColumns(
+            {"_reset_batch": F.coalesce("_batch", batch), "_reset_id": F.greatest(F.col("_id"), high)}
+        ).drop("_file", "_batch", "_id")
+
+    def _input_flags(self, stage: DataFrame) -> DataFrame:
+        """The stage with its own processed flags, cleared where a reset covers the row; rows that came later keep theirs."""
+        if not self._resets():
+            return stage
+        cleared = F.coalesce(F.col("stage_id") <= F.col("_reset_id"), F.lit(False))
+        return self._with_reset(stage).withColumns(
+            {
+                "procesado": F.when(cleared, F.lit(False)).otherwise(F.col("procesado")),
+                "fecha_procesamiento": F.when(~cleared, F.col("fecha_procesamiento")),
+            }
+        ).drop("_reset_batch", "_reset_id")
+
+    def visible(self, results: DataFrame) -> DataFrame:
+        """Rows of committed batches, without those that a reset or a retry has retired.
 
-    def _visible(self, results: DataFrame) -> DataFrame:
-        cond = F.col("batch_id") <= F.lit(self.last_committed_batch())
-        for e in self._resets():
-            cond = cond & ~((F.col("batch_id") <= F.lit(e.batch_id)) & self._in_scope(e, F.col("archivo_origen")))
-        return results.where(cond)
+        ``results`` has ``batch_id`` and ``archivo_origen``; rejects also have a ``reason``.
+        """
+        rows = results.where(F.col("batch_id") <= F.lit(self.last_committed_batch()))
+        retried = {r: e.batch_id for e in self._events if e.event == "commit" for r in (e.retried or "").split(",") if r}
+        if "reason" in results.columns:
+            for reason, batch in retried.items():
+                rows = rows.where(~((F.coalesce("reason", F.lit("")) == reason) & (F.col("batch_id") < batch)))
+        if self._resets():
+            rows = self._with_reset(rows).where("_reset_batch is null or batch_id > _reset_batch").drop("_reset_batch", "_reset_id")
+        return rows
 
     # ------------------------------------------------------------ results
 
@@ -348,7 +403,12 @@ class Warehouse:
         df = self._read_or_none(self.path("load_results"), RESULT_SCHEMA)
         if df is None or self.last_committed_batch() == 0:
             return empty_frame(self.spark, RESULT_FIELDS)
-        return self._visible(df)
+        return self.visible(df)
+
+    def batch_results(self, batch_id: int) -> DataFrame:
+        """What one batch wrote, read from its own folder alone."""
+        schema = T.StructType([f for f in RESULT_SCHEMA if f.name != "batch_id"])
+        return self.spark.read.schema(schema).parquet(self.path("load_results", f"batch_id={batch_id}"))
 
     def facts(self) -> DataFrame:
         """Loaded trips with their natural codes (the fact as reports read it)."""
@@ -384,11 +444,7 @@ class Warehouse:
     def stage_view(self) -> DataFrame:
         """The stage with ``procesado`` and ``fecha_procesamiento`` as the ledger
         defines them: cleared by resets, set for every committed result."""
-        stage = self.stage()
-        cleared = self._cleared()
-        flag = F.when(cleared, F.lit(False)).otherwise(F.col("procesado"))
-        at = F.when(cleared, F.lit(None).cast(TS)).otherwise(F.col("fecha_procesamiento"))
-        stage = stage.withColumns({"procesado": flag, "fecha_procesamiento": at})
+        stage = self._input_flags(self.stage())
         if self.last_committed_batch() == 0:
             return stage
         marks = self.processed().select("stage_id", F.col("fecha_procesamiento").alias("_marked_at"))
@@ -412,9 +468,7 @@ class Warehouse:
         need no join; only the rows above the mark, or in files reset or staged
         again since, are anti-joined with the results.
         """
-        stage = self.stage()
-        cleared = self._cleared()
-        stage = stage.withColumn("procesado", F.when(cleared, F.lit(False)).otherwise(F.col("procesado")))
+        stage = self._input_flags(self.stage())
         unflagged = stage.where(F.col("procesado") == F.lit(False))
         if self.last_committed_batch() == 0:
             return unflagged
@@ -440,9 +494,7 @@ class Warehouse:
         statistics turn into skipped row groups; only the rest is anti-joined
         with the (equally pruned) results.
         """
-        stage = self.stage()
-        cleared = self._cleared()
-        stage = stage.withColumn("procesado", F.when(cleared, F.lit(False)).otherwise(F.col("procesado")))
+        stage = self._input_flags(self.stage())
         candidates = stage.where(eligibility)
         if self.last_committed_batch() == 0:
             return candidates

@@ -26,5 +26,9 @@ def code_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "code_members")
 
 
+def holidays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "holidays")
+
+
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "trip_csv_lines")
