@@ -118,13 +118,16 @@ class PrefixCounter:
         """Characters of the longest prefix that has at most ``limit`` tokens."""
         if self._split and any(s in text for s in self.special):
             return int(np.flatnonzero(self.prefix_counts(text) <= limit)[-1])
-        # Later units only add tokens, so the table of a text that is just too long is enough.
-        total = end = 0
+        # Later units only add tokens, so a text that is just too long is enough. Of that, only what
+        # follows the last unit within the limit needs a table, as white space alone looks back.
+        total = end = start = before = 0
         for unit in _UNIT.finditer(text):
             total, end = total + self.unit_counts(unit.group())[-1], unit.end()
             if total > limit + 1:
                 break
-        return int(np.flatnonzero(self.prefix_counts(text[:end]) <= limit)[-1])
+            if total <= limit and not _SPACE.match(text[end - 1]):
+                start, before = end, total
+        return start + int(np.flatnonzero(self.prefix_counts(text[start:end]) <= limit - before)[-1])
 
 
 @lru_cache(maxsize=1)
