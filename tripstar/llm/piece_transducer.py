@@ -1,4 +1,4 @@
-"""Encoding and decoding with a SentencePiece BPE model as shortest paths through a transducer."""
+"""Encoding and decoding with a SentencePiece BPE model."""
 
 from __future__ import annotations
 
@@ -22,13 +22,11 @@ _CACHED_UNITS = 800_000
 class PieceTransducer:
     """Maps text to piece ids and back.
 
-    Three transducers are composed with each input: the normaliser (a space in
-    front, and spaces as U+2581), the pieces, and the bytes of characters that no
-    piece has. An arc with a piece costs nothing after a piece that the model would
-    really have left beside it, and infinitely much after any other, so in the
-    tropical semiring the shortest path is the model's own encoding. No piece holds
-    a space after another character; the paths between spaces are found once and
-    remembered.
+    A space is put in front if the model asks for it, and spaces become U+2581. The
+    pieces come from a dynamic program over the merges (``TokenPaths``), as a BPE
+    encoding is not the path of best total score. Characters that no piece has become
+    bytes. No piece holds a space after another character; the encodings between
+    spaces are found once and remembered.
     """
 
     def __init__(self, model: bytes):
