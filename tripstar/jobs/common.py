@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripstar.operators import dimensions as dims
 from tripstar.operators.calendar_dim import DayKeys, build_time_dimension, day_count, file_month_range
 from tripstar.operators.loader import LENIENT, LoadDimensions, LoadRules, classify, eligible_rows, loaded
 from tripstar.plans import loading
 from tripstar.plans.warehouse import Warehouse
+from tripstar.schemas import FACT_VIEW_COLUMNS
 from tripstar.session import DEFAULT_LOAD_TIME, new_run_dir
 from tripstar.sources import tables
 
@@ -26,13 +28,22 @@ class Star:
     payments: DataFrame
     vendors: DataFrame
     rates: DataFrame
-    outcomes: DataFrame
+    timed_outcomes: DataFrame
     rules: LoadRules
 
+    @property
+    def outcomes(self) -> DataFrame:
+        return self.timed_outcomes.drop("tpep_pickup_datetime")
+
     @property
     def facts(self) -> DataFrame:
         return loaded(self.outcomes)
 
+    @property
+    def timed_facts(self) -> DataFrame:
+        """The facts with their exact pickup time."""
+        return self.timed_outcomes.where(F.col("reason").isNull()).select(*FACT_VIEW_COLUMNS, "tpep_pickup_datetime")
+
     def dimension(self, table: str) -> DataFrame:
         return {
             "dim_tiempo": self.calendar,
@@ -94,7 +105,7 @@ def build_star(
         payments=d["dim_pago"],
         rates=d["dim_tarifa"],
     )
-    outcomes = classify(eligible_rows(stage, rules), load_dims, rules, at)
+    outcomes = classify(eligible_rows(stage, rules), load_dims, rules, at, keep_pickup=True)
     return Star(stage, d["dim_tiempo"], d["dim_ubicacion"], d["dim_pago"], d["dim_proveedor"],
                 d["dim_tarifa"], outcomes, rules)
 

@@ -181,12 +181,15 @@ def _lookup(
     )
 
 
-def classify(rows: DataFrame, dims: LoadDimensions, rules: LoadRules, at: datetime) -> DataFrame:
+def classify(
+    rows: DataFrame, dims: LoadDimensions, rules: LoadRules, at: datetime, keep_pickup: bool = False
+) -> DataFrame:
     """Resolve every key of the given (eligible) stage rows and decide each outcome.
 
     Returns one row per input row with the stage key and source file, the
     seven surrogate keys, the natural codes, the measures narrowed to the fact
-    types, ``reason`` (NULL when the row loads) and both audit columns.
+    types, ``reason`` (NULL when the row loads) and both audit columns. With
+    ``keep_pickup`` the exact pickup time comes along as the last column.
     """
     codes = code_columns(rules)
     m = measure_columns(rules)
@@ -249,6 +252,7 @@ def classify(rows: DataFrame, dims: LoadDimensions, rules: LoadRules, at: dateti
         reason.alias("reason"),
         stamp.alias("creacion_fecha"),
         stamp.alias("actualizacion_fecha"),
+        *(["tpep_pickup_datetime"] if keep_pickup else []),
     )
 
 
