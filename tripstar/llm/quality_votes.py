@@ -9,24 +9,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripstar.llm.common import saved, text_bytes, windows, word_hashes
+from tripstar.llm.common import saved, text_bytes, windows, words_of
 
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-MAX_FALSE_BLAME = 0.002
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_marked_words", "n_letters")
 _SYMBOLS = b"#*$%&|<>"
 _SPACES = b" \t\n\v\f\r"
-# For each byte: is it a symbol; does it begin a character of a word.
+# For each byte: is it a symbol; does it begin a letter (all beyond ASCII count as such); does it begin a character of a word.
 _IS_SYMBOL = np.isin(np.arange(256), list(_SYMBOLS))
+_IS_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")) | (np.arange(256) >= 0xC0)
 _IN_WORD = ~np.isin(np.arange(256), list(_SPACES)) & ~((np.arange(256) & 0xC0) == 0x80)
 
 
 def text_counts(data: np.ndarray) -> tuple[int, ...]:
     """The counts named in ``_COUNTS`` for one UTF-8 text."""
-    words = word_hashes(data)
+    words, _, after = words_of(data)
     _, which, found = np.unique(windows(words, WINDOW_WORDS), return_inverse=True, return_counts=True)
     repeated = np.flatnonzero(found[which] > 1)
     edges = np.zeros(len(words) + 1, np.int64)
@@ -36,6 +36,7 @@ def text_counts(data: np.ndarray) -> tuple[int, ...]:
     return (
         len(words), int(_IN_WORD[data].sum()), int(_IS_SYMBOL[data].sum()), len(lines) - len(set(lines)),
         int((np.cumsum(edges) > 0).sum()), len(lines), len(np.unique(words)),
+        int(_IS_SYMBOL[data[after - 1]].sum()), int(_IS_LETTER[data].sum()),
     )
 
 
@@ -51,6 +52,8 @@ def votes() -> dict[str, Column]:
     length = F.col("word_chars") / words
     blamed = {
         "symbols": F.col("n_symbols") / words > 0.1,
+        "marked_words": F.col("n_marked_words") / words > 0.1,
+        "letters": F.col("n_letters") < 0.8 * F.col("word_chars"),
         "repetition": F.col("n_repeat_words") / words > 0.25,
         "lines": (F.col("n_dup_lines") / lines > 0.3) & (F.col("n_dup_lines") > 2),
         "word_length": (words >= MIN_WORDS) & ((length < 2.5) | (length > 12)),
@@ -65,15 +68,14 @@ def fit_votes(patterns: np.ndarray, weights: np.ndarray, rounds: int = 200) -> t
     ``patterns`` has a row for each combination of votes and ``weights`` the
     number of documents that have it. Expectation-maximisation: the rules judge
     independently, given the true quality. It starts from the suspicion that a
-    document with a bad vote is bad. What is known beforehand is that the rules
-    seldom blame good text: at most MAX_FALSE_BLAME of it each. The results have a
+    document with a bad vote is bad, and from there every rate is free: a rule that
+    often blames texts to which no other rule objects loses its weight. The results have a
     row for each of the votes -1, 0 and 1.
     """
     outcomes = np.stack([patterns < 0, patterns == 0, patterns > 0])
     chance = np.where((patterns < 0).any(axis=1), 0.1, 0.95)
     for _ in range(rounds):
         on_good = ((weights * chance) @ outcomes + 1) / (weights @ chance + 3)
-        on_good[0] = np.minimum(on_good[0], MAX_FALSE_BLAME)
         on_bad = ((weights * (1 - chance)) @ outcomes + 1) / (weights @ (1 - chance) + 3)
         good = float((weights @ chance + 9) / (weights.sum() + 10))
         odds = np.log(good / (1 - good)) + np.einsum("vpr,vr->p", outcomes, np.log(on_good / on_bad))
@@ -84,18 +86,20 @@ def fit_votes(patterns: np.ndarray, weights: np.ndarray, rounds: int = 200) -> t
 def quality_verdicts(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Decide which documents are good enough to keep.
 
-    Six rules look at symbols, repetition, repeated lines, word length, variety
-    and length, and vote or abstain. How far each is to be trusted is learned from
-    the votes of all documents, without labels, and gives every document a
-    probability of being good. The driver sees only how many documents have each
-    of the at most 3**6 combinations of votes.
+    Eight rules look at symbols, words that end in one, letters, repetition,
+    repeated lines, word length, variety and length, and vote or abstain. How far
+    each is to be trusted is learned from the votes of all documents, without
+    labels, and gives every document a probability of being good. Noise is seen by
+    several rules at once; a clean source that a single rule dislikes is kept. The
+    driver sees only how many documents have each of the at most 2**8 combinations
+    of votes.
 
     Returns one row for each row of ``docs``: ``doc_id``, ``n_words``,
     ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed`` (under 20 words or over 30 % repeated words), ``kept`` (not
     failed and a probability of at least ``threshold``) and ``quality`` (that
     probability). Words are runs of anything but ASCII white space. A null text
-    has no words. Other columns are ignored.
+    has no words; very long texts are read whole. Other columns are ignored.
     """
     source = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     schema = ", ".join([f"doc_id {source.schema['doc_id'].dataType.simpleString()}", *(f"{c} long" for c in _COUNTS)])
