@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tests.llm.tables import ODD_TEXTS, documents, prose
-from tripstar.llm.language_id import detect_languages, fit_language_model
+from tripstar.llm.language_id import WINDOW_BYTES, _spread_windows, detect_languages, fit_language_model
 from tripstar.llm.preferences import preference_examples
 from tripstar.llm.quality_votes import quality_verdicts
 from tripstar.llm.url_verdicts import listed_test, url_verdicts
@@ -46,6 +46,35 @@ def test_quality_counts_and_verdicts(spark):
     assert quality_verdicts(docs.limit(0)).count() == 0
 
 
+def test_a_clean_source_that_one_rule_dislikes_is_kept(spark):
+    rng = random.Random(3)
+    plain = {i: prose(rng, 120) for i in range(400)}
+    # Tables with a bar between cells: many symbols, but whole words and letters as in any text.
+    tables = {1000 + i: " ".join(w + ("|x" if k % 6 == 0 else "") for k, w in enumerate(prose(rng, 90).split())) for i in range(60)}
+    noisy = {2000 + i: " ".join(w + rng.choice(["###", "$$$", "|||"]) for w in prose(rng, 90).split()) for i in range(40)}
+    rows = {r["doc_id"]: r for r in quality_verdicts(documents(spark, plain | tables | noisy)).collect()}
+    assert all(rows[i]["n_symbols"] > 0.1 * rows[i]["n_words"] for i in tables)
+    assert all(rows[i]["kept"] for i in plain | tables) and not any(rows[i]["kept"] for i in noisy)
+
+
+def test_quality_of_repeated_rows_and_long_texts(spark):
+    rng = random.Random(4)
+    docs = documents(spark, {1: prose(rng, 60_000), 2: prose(rng, 100)})
+    docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    found = [(r["doc_id"], r["n_words"], r["kept"]) for r in quality_verdicts(docs).collect()]
+    assert Counter(found) == Counter([(1, 60_000, True), (2, 100, True), (None, 60_000, True), (None, 100, True)] + [(1, 60_000, True), (2, 100, True)])
+
+
+def test_training_windows_come_from_the_whole_text(spark):
+    texts = {n: "".join(chr(97 + k % 26) * WINDOW_BYTES for k in range(n)) for n in (1, 3, 8, 9, 26)} | {100: "ab" * 200}
+    draws = documents(spark, texts).select("doc_id", _spread_windows(F.col("text"), F.xxhash64("doc_id")).alias("data"))
+    data = {r["doc_id"]: bytes(r["data"]).decode() for r in draws.collect()}
+    assert all(data[n] == texts[n] for n in (1, 3, 8, 100))
+    for n in (9, 26):
+        places = [ord(c) - 97 for c in data[n][::WINDOW_BYTES]]
+        assert len(data[n]) == 8 * WINDOW_BYTES and all(k * n // 8 <= p <= (k + 1) * n // 8 for k, p in enumerate(places))
+
+
 def test_language_accuracy_on_held_out_documents(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).withColumn("guess", F.lit("clash"))
     model = fit_language_model(docs)

@@ -15,8 +15,9 @@ from tripstar.llm.common import text_bytes
 WINDOW_BYTES = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
-# Rows of each language that the network learns from, at most.
+# Documents of each language that the network learns from, about, and windows of each at most.
 SAMPLE_PER_LANGUAGE = 1500
+WINDOWS_PER_TEXT = 8
 _BATCH_WINDOWS = 512
 
 
@@ -72,9 +73,9 @@ class ByteNetwork:
 
 
 def train(texts: list[bytes], labels: list[str], rounds: int = 4, seed: int = 7) -> ByteNetwork:
-    """Fit the network to labelled texts by gradient descent (Adam), up to eight windows of each text."""
+    """Fit the network to labelled texts, or windows of them in a row, by gradient descent (Adam)."""
     languages = sorted(set(labels))
-    parts = [windows_of(np.frombuffer(t, np.uint8))[:8] for t in texts]
+    parts = [windows_of(np.frombuffer(t, np.uint8)) for t in texts]
     x = np.concatenate(parts)
     y = np.repeat([languages.index(label) for label in labels], [len(p) for p in parts])
     rng = np.random.default_rng(seed)
@@ -141,21 +142,38 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _spread_windows(text: Column, draw: Column) -> Column:
+    """Up to WINDOWS_PER_TEXT windows from all parts of a text, in order and joined together."""
+    data = text.cast("binary")
+    total = F.ceil(F.octet_length(data) / WINDOW_BYTES)
+    taken = F.least(total, F.lit(WINDOWS_PER_TEXT))
+    parts = []
+    for k in range(WINDOWS_PER_TEXT):
+        # Each window lies somewhere in its own share of the text. A short text gives all its windows.
+        at = F.floor((k * total + F.pmod(F.xxhash64(draw, F.lit(k)), total)) / taken)
+        parts.append(F.when(k < taken, F.substring(data, (at * WINDOW_BYTES + 1).cast("int"), F.lit(WINDOW_BYTES))).otherwise(F.lit(b"")))
+    return F.concat(*parts)
+
+
 def fit_language_model(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
-    """Train on at most ``per_language`` labelled documents of each language that are not held out.
+    """Train on about ``per_language`` labelled documents of each language that are not held out.
 
-    The sample is random but the same in every run: the documents whose ids have
-    the smallest hashes. Null or empty texts are left out. None without labels.
+    The sample is random but the same in every run: a hash of id and text decides
+    alone, with a limit that follows from the number of documents. So only the
+    sample, eight windows from all over each text, reaches the driver, whatever the
+    size of the table. Rows that repeat both id and text count once. Null or empty
+    texts are left out. None without labels.
     """
     usable = docs.where(~is_held_out(F.col("doc_id")) & F.col("lang").isNotNull() & (F.length("text") > 0))
-    languages = [r[0] for r in usable.select("lang").distinct().orderBy("lang").collect()]
-    if not languages:
+    drawn = usable.select("lang", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    counts = {r["lang"]: r["n"] for r in drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
+    if not counts:
         return None
-    rows = []
-    for language in languages:
-        own = usable.where(F.col("lang") == language).select("lang", F.substring(F.col("text").cast("binary"), 1, 8 * WINDOW_BYTES).alias("data"), F.xxhash64("doc_id").alias("draw"))
-        rows += own.orderBy("draw", "data").limit(per_language).collect()
-    return train([bytes(r["data"]) for r in rows], [r["lang"] for r in rows])
+    share = F.create_map(*[F.lit(x) for lang, n in sorted(counts.items()) for x in (lang, per_language / max(n, 1))])
+    sample = drawn.where(F.pmod("draw", F.lit(1 << 40)) < share[F.col("lang")] * (1 << 40))
+    rows = sample.select("lang", "draw", _spread_windows(F.col("text"), F.col("draw")).alias("data")).groupBy("lang", "draw").agg(F.first("data").alias("data")).collect()
+    rows.sort(key=lambda r: (r["lang"], r["draw"]))
+    return train([bytes(r["data"]) for r in rows], [r["lang"] for r in rows]) if rows else None
 
 
 def has_letters(text: Column) -> Column:
@@ -172,7 +190,7 @@ def detect_languages(docs: DataFrame, model: ByteNetwork | None) -> DataFrame:
     Returns one row for each row of ``docs``: ``doc_id``, ``text_hash`` (xxhash64
     of the text), ``held_out``, ``lang_pred`` and ``score`` (0 to 1). A text that
     is null or has no letters is ``und`` with score 0, and so is every text if
-    there is no model. Other columns are ignored.
+    there is no model. Very long texts are read whole. Other columns are ignored.
     """
     text = F.col("text").cast("string")
     judged_at_all = has_letters(text) & F.lit(model is not None)
