@@ -146,14 +146,14 @@ def test_exact_duplicates_of_odd_tables(spark):
 def test_passages_inside_other_lines_are_found(spark):
     rng = random.Random(9)
     passage = prose(rng, 60)
-    texts = {i: f"{prose(rng, 40)} é {passage} {prose(rng, 30)}" if i % 3 == 0 else prose(rng, 80) for i in range(12)}
+    texts = {i: f"{prose(rng, 40)} é{i} {passage} {prose(rng, 30)}" if i % 3 == 0 else prose(rng, 80) for i in range(12)}
     texts |= {50: None, 51: "", 52: "short line.\n" * 2}
     docs = documents(spark, texts).withColumn("words", F.lit("clash"))
     found = repeated_passages(docs)
     rows = found.collect()
     assert {r["doc_id"] for r in rows} == {3, 6, 9} and {r["first_doc_id"] for r in rows} == {0}
     for r in rows:
-        assert texts[r["doc_id"]][r["start"] : r["stop"]] in passage
+        assert texts[r["doc_id"]][r["start"] : r["stop"]] == passage and r["words"] == 60
     cleaned = without_passages(docs, found)
     assert cleaned.columns == docs.columns and cleaned.count() == len(texts)
     after = {r["doc_id"]: r["text"] for r in cleaned.collect()}
@@ -161,3 +161,30 @@ def test_passages_inside_other_lines_are_found(spark):
     assert changed == {3, 6, 9}
     assert all(sum(w in passage.split() for w in after[i].split()) < 35 for i in changed)
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_nearly_all_passages_of_51_words_are_found(spark):
+    """Passages without punctuation, each in the middle of two other texts, against their known places."""
+    rng = random.Random(12)
+    bare = lambda words: prose(rng, words).replace(".", "")
+    passages = [bare(51) for _ in range(300)]
+    texts = {2 * i + k: f"{bare(rng.randrange(5, 60))} {p} {bare(rng.randrange(5, 60))}" for i, p in enumerate(passages) for k in (0, 1)}
+    texts |= {1000 + i: bare(100) for i in range(100)}
+    # Shared by two texts, but too short.
+    short = bare(35)
+    texts |= {2000 + i: f"{bare(30)} {short} {bare(30)}" for i in range(2)}
+    rows = repeated_passages(documents(spark, texts)).collect()
+    exact = {r["doc_id"] for r in rows if r["doc_id"] < 1000 and texts[r["doc_id"]][r["start"] : r["stop"]] == passages[r["doc_id"] // 2]}
+    assert all(r["doc_id"] < 1000 and r["doc_id"] % 2 == 1 and r["first_doc_id"] == r["doc_id"] - 1 for r in rows)
+    assert len(exact) >= 0.95 * len(passages)
+
+
+def test_passages_of_repeated_rows_and_long_texts(spark):
+    rng = random.Random(13)
+    long = prose(rng, 60_000)
+    docs = documents(spark, {1: long, 2: "Another start " + long, 3: prose(rng, 60)})
+    docs = docs.union(docs).union(docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("long")))
+    rows = repeated_passages(docs).collect()
+    # The row without an id sorts first, so document 3 repeats it; rows that are equal in all count as one.
+    assert sorted((r["doc_id"], r["first_doc_id"], r["words"]) for r in rows if r["doc_id"] == 2) == [(2, 1, 60_000)]
+    assert [(r["first_doc_id"], r["words"]) for r in rows if r["doc_id"] == 3] == [(None, 60)] and len(rows) == 2
