@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,7 +26,19 @@ def create_tables(spark: SparkSession, database: str, stage_schema: T.StructType
         if replace:
             spark.sql(f"DROP TABLE IF EXISTS {qualified}")
         if not spark.catalog.tableExists(qualified):
-            spark.catalog.createTable(f"{database}.{table}", source="parquet", schema=schema)
+            _create_empty(spark, database, table, schema)
+
+
+def _create_empty(spark: SparkSession, database: str, table: str, schema: T.StructType) -> None:
+    """Create one table. Files that an earlier catalog left in its usual folder stay there unread: the table gets a new folder beside it."""
+    name = f"{database}.{table}"
+    try:
+        spark.catalog.createTable(name, source="parquet", schema=schema)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        folder = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        spark.catalog.createTable(name, path=f"{folder}/{table}-{uuid.uuid4().hex[:12]}", source="parquet", schema=schema)
 
 
 def fill_tables(wh: Warehouse, database: str) -> None:
