@@ -51,3 +51,17 @@ def test_a_batch_costs_two_jobs_and_has_its_exact_rows(spark):
     assert batches >= 12 and jobs[1] - jobs[0] <= 2 * batches + 5
     found = {r["stage_id"]: r["batch_id"] for r in many.results().select("stage_id", "batch_id").collect()}
     assert found == {stage_id: 1 + n // size for n, stage_id in enumerate(ids)}
+
+
+def test_an_arriving_file_is_loaded_without_a_join_with_earlier_results(spark):
+    folder = oracle.data_dir("sf0.001")
+    stage = tables.trip_stage(spark, folder)
+    first, second = sorted(r[0] for r in stage.select("archivo_origen").distinct().collect())[:2]
+    wh = new_warehouse(spark, "arriving")
+    loading.incremental_month_load(wh, stage.where(F.col("archivo_origen") == first), tables.zone_lookup(spark, folder),
+                                   tables.code_members(spark, folder), STRICT, datetime(2019, 1, 1), AT)
+    rows = stage.where(F.col("archivo_origen") == second)
+    wh.replace_stage_files(rows)
+    pending = loading.pending_rows(wh, STRICT)
+    assert "LeftAnti" not in _plan(pending)
+    assert pending.count() == eligible_rows(rows, STRICT).count() > 0
