@@ -65,3 +65,18 @@ def test_an_arriving_file_is_loaded_without_a_join_with_earlier_results(spark):
     pending = loading.pending_rows(wh, STRICT)
     assert "LeftAnti" not in _plan(pending)
     assert pending.count() == eligible_rows(rows, STRICT).count() > 0
+
+
+def test_stage_is_written_without_a_sort_and_whole(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    wh = new_warehouse(spark, "many-files")
+    with pytest.raises(KeyError), wh.unsorted_partitions():
+        assert int(spark.conf.get(key)) == OPEN_FILES
+        raise KeyError
+    assert spark.conf.get(key) == before
+    # Made up for this test: one task meets more files than it may keep open.
+    names = F.concat(F.lit("file "), (F.col("stage_id") % (3 * OPEN_FILES)).cast("string"))
+    rows = tables.trip_stage(spark, oracle.data_dir("sf0.001")).coalesce(1).withColumn("archivo_origen", names)
+    stored = wh.write_stage(rows)
+    assert stored.count() == rows.count() and stored.exceptAll(rows).count() == 0
