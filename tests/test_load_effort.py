@@ -53,6 +53,18 @@ def test_a_batch_costs_two_jobs_and_has_its_exact_rows(spark):
     assert found == {stage_id: 1 + n // size for n, stage_id in enumerate(ids)}
 
 
+def test_a_restarted_drain_costs_two_jobs_a_batch(spark):
+    wh = _ready(spark, "stopped-early")
+    ids = sorted(r[0] for r in eligible_rows(wh.stage(), STRICT).select("stage_id").collect())
+    size = len(ids) // 12
+    with pytest.raises(LoadInterrupted):
+        loading.drain(wh, STRICT, size, AT, stop_before_commit_of=3)
+    jobs = _jobs(spark, lambda: loading.drain(wh, STRICT, size, AT))
+    assert jobs <= 2 * wh.last_committed_batch() + 40
+    found = {r["stage_id"]: r["batch_id"] for r in wh.results().select("stage_id", "batch_id").collect()}
+    assert found == {stage_id: 1 + n // size for n, stage_id in enumerate(ids)}
+
+
 def test_an_arriving_file_is_loaded_without_a_join_with_earlier_results(spark):
     folder = oracle.data_dir("sf0.001")
     stage = tables.trip_stage(spark, folder)
