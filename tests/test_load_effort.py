@@ -79,6 +79,16 @@ def test_an_arriving_file_is_loaded_without_a_join_with_earlier_results(spark):
     assert pending.count() == eligible_rows(rows, STRICT).count() > 0
 
 
+def test_a_reloaded_file_is_loaded_without_a_join_with_earlier_results(spark):
+    folder = oracle.data_dir("sf0.001")
+    wh = loaded_warehouse(spark, folder, STRICT, "reload-effort")
+    target = default_reload_file(spark, folder)
+    loading.reload_file(wh, tables.csv_lines(spark, folder), target, AT)
+    pending = loading.pending_rows(wh, STRICT)
+    assert "LeftAnti" not in _plan(pending)
+    assert pending.count() == eligible_rows(wh.stage().where(F.col("archivo_origen") == target), STRICT).count() > 0
+
+
 def test_stage_is_written_without_a_sort_and_whole(spark):
     key = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(key)
