@@ -102,3 +102,14 @@ def test_stage_is_written_without_a_sort_and_whole(spark):
     rows = tables.trip_stage(spark, oracle.data_dir("sf0.001")).coalesce(1).withColumn("archivo_origen", names)
     stored = wh.write_stage(rows)
     assert stored.count() == rows.count() and stored.exceptAll(rows).count() == 0
+
+
+def test_only_rows_with_a_repeated_hash_are_grouped_by_all_fields(spark):
+    stage = tables.trip_stage(spark, oracle.data_dir("sf0.001")).dropDuplicates(["archivo_origen", *CSV_COLUMNS])
+    # Made up for this test: copies of ten trips, with NULLs in one field.
+    ten = stage.orderBy("stage_id").limit(10).withColumn("VendorID", F.lit(None).cast("tinyint"))
+    copies = [ten.withColumn("stage_id", F.col("stage_id") + 10**6 * n) for n in (1, 2, 3)]
+    found = duplicate_stage_rows(stage.unionByName(copies[0]).unionByName(copies[1]).unionByName(copies[2]), CSV_COLUMNS)
+    assert "LeftSemi" in _plan(found)
+    copied = [r for r in found.collect() if r["copies"] >= 3]
+    assert len(copied) == 10
