@@ -12,7 +12,7 @@ from tripstar.jobs.ingest import default_reload_file
 from tripstar.operators.loader import STRICT, eligible_rows
 from tripstar.operators.quality import duplicate_stage_rows
 from tripstar.plans import loading
-from tripstar.plans.warehouse import OPEN_FILES, LoadInterrupted
+from tripstar.plans.warehouse import OPEN_FILES, LoadInterrupted, Warehouse
 from tripstar.schemas import CSV_COLUMNS
 from tripstar.sources import tables
 
@@ -65,6 +65,23 @@ def test_a_restarted_drain_costs_two_jobs_a_batch(spark):
     assert found == {stage_id: 1 + n // size for n, stage_id in enumerate(ids)}
 
 
+def test_more_batches_need_no_more_jobs(spark):
+    few, many = _ready(spark, "few-jobs"), _ready(spark, "many-jobs")
+    size = eligible_rows(few.stage(), STRICT).count()
+    jobs = [_jobs(spark, lambda: loading.drain(wh, STRICT, n, AT)) for wh, n in ((few, size), (many, size // 40))]
+    assert many.last_committed_batch() >= 40 and jobs[1] <= jobs[0] + 5
+
+
+def test_an_unfinished_batch_is_hidden_and_a_reopened_warehouse_continues_it(spark):
+    wh, moment = _ready(spark, "reopened"), datetime(2019, 7, 1, 12, 30, 5, 250)
+    size = eligible_rows(wh.stage(), STRICT).count() // 6
+    with pytest.raises(LoadInterrupted):
+        loading.drain(wh, STRICT, size, moment, stop_before_commit_of=3)
+    again = Warehouse(spark, wh.root)
+    assert again._events == wh._events and again._events[-1].at == moment
+    assert again.results().count() == 2 * size and again.next_batch_id() == 3
+
+
 def test_an_arriving_file_is_loaded_without_a_join_with_earlier_results(spark):
     folder = oracle.data_dir("sf0.001")
     stage = tables.trip_stage(spark, folder)
