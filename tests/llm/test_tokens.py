@@ -48,6 +48,17 @@ def test_every_prefix_has_its_exact_count(library):
         assert counter.count(text) == len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+def test_new_words_with_known_beginnings_take_little_work():
+    counter, steps = PrefixCounter(read("byte_bpe_50k.json")), []
+    grown = counter.paths._grown
+    counter.paths._grown = lambda lasts, whole: steps.append(len(whole) + 1 - len(lasts)) or grown(lasts, whole)
+    # Made up for this test: words that differ only at their ends.
+    words = [f"preparat{a}{b}{c}" for a in "aeiou" for b in "lmnrst" for c in "aeiou"]
+    counts = [counter.count(w) for w in words]
+    assert sum(steps) < 0.6 * sum(map(len, words))
+    assert counts == [PrefixCounter.prefix_counts(counter, w)[-1] for w in words]
+
+
 def test_token_counts_and_stored_prefixes(spark, library):
     texts = dict(enumerate([*ODD_TEXTS, "word " * 700]))
     docs, path = documents(spark, texts).withColumn("n_tokens", F.lit("clash")), tokenizer_path("byte_bpe_50k.json")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+# Most new strings begin like earlier ones, so the paths of so many first characters are remembered.
+HEAD = 6
+
 
 class TokenPaths:
     """Encodes short strings (``str`` or ``bytes``) with a byte-pair vocabulary by dynamic programming.
@@ -21,6 +24,7 @@ class TokenPaths:
         self.cache_size = cache_size
         self._pairs: dict = {}
         self._last_merges: dict = {}
+        self._heads: dict = {}
 
     def merged(self, whole) -> list:
         """The encoding by its definition: merge the pair of best rank until none is left."""
@@ -79,9 +83,20 @@ class TokenPaths:
 
         A single character is always a token, whether or not the vocabulary has it.
         """
+        if len(whole) <= HEAD:
+            return self._grown([whole[:0]], whole)[1:]
+        head = whole[:HEAD]
+        lasts = self._heads.get(head)
+        if lasts is None:
+            if len(self._heads) >= self.cache_size:
+                self._heads.clear()
+            lasts = self._heads[head] = self._grown([whole[:0]], head)
+        return self._grown(lasts.copy(), whole)[1:]
+
+    def _grown(self, lasts: list, whole) -> list:
+        """Continue ``lasts``, the last tokens of the first prefixes from the empty one on, to the end of ``whole``."""
         ranks, known = self.ranks, self._pairs
-        lasts = [whole[:0]]
-        for end in range(1, len(whole) + 1):
+        for end in range(len(lasts), len(whole) + 1):
             # Only one token fits, so the likely ones come first: the last one grown by a character, then short ones.
             size = len(lasts[-1]) + 1
             tried = 0
@@ -98,4 +113,4 @@ class TokenPaths:
                         break
                 tried = size = tried + 1
             lasts.append(token)
-        return lasts[1:]
+        return lasts

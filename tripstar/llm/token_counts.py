@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,8 @@ from tripstar.llm.bpe import TokenPaths
 
 # The tokenizer's split pattern, and the coarser split that never cuts one of its pieces.
 _PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_UNIT = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_UNIT = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _SPACE = regex.compile(r"\s")
 _LATE_CONTRACTIONS = ("'re", "'ve", "'ll")
 _CACHED_UNITS = 800_000
@@ -32,9 +36,10 @@ def _byte_letters() -> dict[str, int]:
 class PrefixCounter:
     """Counts the tokens of texts and of all their prefixes.
 
-    Texts fall into units that the tokenizer never joins. A unit's counts for all
-    its prefixes come from one dynamic program and are remembered; those of a text
-    follow by addition.
+    Texts fall into units that the tokenizer never joins. One dynamic program gives
+    a unit's count and those of all its prefixes; those of a text follow by
+    addition. The counts of whole units are remembered, and those of prefixes where
+    they were asked for.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -45,6 +50,7 @@ class PrefixCounter:
         self.paths = TokenPaths({bytes(letters[c] for c in token): rank for token, rank in vocabulary.items()})
         self._split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._units: dict[str, bytes | tuple[int, ...]] = {}
+        self._totals: dict[str, int] = {}
 
     def _piece_counts(self, piece: str) -> list[int]:
         data = piece.encode("utf-8", "surrogatepass")
@@ -78,9 +84,27 @@ class PrefixCounter:
         """Ordinary text and special tokens in turn."""
         return self._split.split(text) if self._split and any(s in text for s in self.special) else [text]
 
+    def _total(self, unit: str) -> int:
+        """Tokens of a whole unit."""
+        known = self._totals.get(unit)
+        if known is None:
+            pieces = _PIECE.findall(unit)
+            if len(pieces) > 1:
+                known = sum(map(self._total, pieces))
+            else:
+                data, known = unit.encode("utf-8", "surrogatepass"), 0
+                lasts, end = self.paths.last_tokens(data), len(data)
+                while end:
+                    end -= len(lasts[end - 1])
+                    known += 1
+            if len(self._totals) >= _CACHED_UNITS:
+                self._totals.clear()
+            self._totals[unit] = known
+        return known
+
     def _plain_count(self, segment: str) -> int:
         units = _UNIT.findall(segment)
-        return sum((k or self.unit_counts(u))[-1] for k, u in zip(map(self._units.get, units), units))
+        return sum([k or self._total(u) for k, u in zip(map(self._totals.get, units), units)])
 
     def count(self, text: str) -> int:
         """Tokens of the whole text; a special token inside it counts as one."""
@@ -118,16 +142,15 @@ class PrefixCounter:
         """Characters of the longest prefix that has at most ``limit`` tokens."""
         if self._split and any(s in text for s in self.special):
             return int(np.flatnonzero(self.prefix_counts(text) <= limit)[-1])
-        # Later units only add tokens, so a text that is just too long is enough. Of that, only what
-        # follows the last unit within the limit needs a table, as white space alone looks back.
-        total = end = start = before = 0
-        for unit in _UNIT.finditer(text):
-            total, end = total + self.unit_counts(unit.group())[-1], unit.end()
-            if total > limit + 1:
-                break
-            if total <= limit and not _SPACE.match(text[end - 1]):
-                start, before = end, total
-        return start + int(np.flatnonzero(self.prefix_counts(text[start:end]) <= limit - before)[-1])
+        # Every unit has a token, so a text's first ones are enough. Of these, only what follows
+        # the last unit within the limit needs a table, as white space alone looks back.
+        units = [u.group() for u in islice(_UNIT.finditer(text), limit + 2)]
+        totals = [0, *accumulate(map(self._total, units))]
+        begin, end = bisect_right(totals, limit) - 1, bisect_right(totals, limit + 1)
+        while begin and _SPACE.match(units[begin - 1][-1]):
+            begin -= 1
+        rest = self.prefix_counts("".join(units[begin:end])) <= limit - totals[begin]
+        return sum(map(len, units[:begin])) + int(np.flatnonzero(rest)[-1])
 
 
 @lru_cache(maxsize=1)
