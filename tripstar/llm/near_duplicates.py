@@ -22,6 +22,7 @@ MAX_PAIRED = 5
 # A task compares two blocks of about so many texts, and about so many shingles.
 BLOCK_TEXTS, BLOCK_SHINGLES = 400, 500_000
 _COLUMNS = 4096
+FEATURE_ROWS = 256
 
 _FEATURES = "doc_id long, text_hash long, bag long, size int, keys array<long>, elements binary"
 
@@ -43,21 +44,23 @@ def _band_keys(names: np.ndarray) -> np.ndarray:
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for text in batch.column("text"):
-            values, counts = shingle_bag(word_hashes(text_bytes(text)), SHINGLE_WORDS)
-            if not len(values):
-                rows.append((None, 0, None, None))
-                continue
-            keys = _band_keys(signature(values, counts, BANDS * ROWS))
-            bag = int(np.sum(mix(values ^ mix(counts.astype(np.uint64)))).view(np.int64))
-            rows.append((bag, int(counts.sum()), keys, _bag_elements(values, counts).tobytes()))
-        bag, size, keys, elements = zip(*rows) if rows else ((),) * 4
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_hash"), pa.array(bag, pa.int64()), pa.array(size, pa.int32()),
-             pa.array(keys, pa.list_(pa.int64())), pa.array(elements, pa.binary())],
-            names=["doc_id", "text_hash", "bag", "size", "keys", "elements"],
-        )
+        # A worker holds the features of a few texts, not those of a whole batch.
+        for part in (batch.slice(at, FEATURE_ROWS) for at in range(0, batch.num_rows, FEATURE_ROWS)):
+            rows = []
+            for text in part.column("text"):
+                values, counts = shingle_bag(word_hashes(text_bytes(text)), SHINGLE_WORDS)
+                if not len(values):
+                    rows.append((None, 0, None, None))
+                    continue
+                keys = _band_keys(signature(values, counts, BANDS * ROWS))
+                bag = int(np.sum(mix(values ^ mix(counts.astype(np.uint64)))).view(np.int64))
+                rows.append((bag, int(counts.sum()), keys, _bag_elements(values, counts).tobytes()))
+            bag, size, keys, elements = zip(*rows)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("text_hash"), pa.array(bag, pa.int64()), pa.array(size, pa.int32()),
+                 pa.array(keys, pa.list_(pa.int64())), pa.array(elements, pa.binary())],
+                names=["doc_id", "text_hash", "bag", "size", "keys", "elements"],
+            )
 
 
 def _meetings(features: DataFrame) -> DataFrame:
