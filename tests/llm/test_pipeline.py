@@ -3,10 +3,12 @@
 import os
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.tables import ODD_TEXTS, documents, prose
+from tripstar.llm.common import saved
 
 
 def test_stages_keep_columns_and_clean_documents(spark):
@@ -34,3 +36,16 @@ def test_run_packs_what_is_left(spark):
     packed = corpus_pipeline.run(spark, folder)
     full = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"))
     assert 0 < packed.count() and full.where("n > 2048").count() == 0
+
+
+def test_python_workers_get_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    texts = spark.range(0, 4000, 1, 1).select(F.repeat(F.lit("text "), 1000).alias("text"))
+    found = [r["size"] for r in saved(texts.mapInArrow(sizes, "size long"), "batch-sizes").collect()]
+    assert sum(found) >= 20_000_000 and max(found) < 4_000_000
+    assert spark.conf.get(key) == before

@@ -1,7 +1,9 @@
 """Token counts, packing and piece ids against the tokenizer libraries."""
 
+import gc
 import os
 import random
+import weakref
 import zlib
 from collections import defaultdict
 
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.tables import ODD_TEXTS, documents
-from tripstar.llm.packing import ChunkEncoder, pack_documents, plan_sequences
+from tripstar.llm.packing import ChunkEncoder, _encoder, pack_documents, plan_sequences
 from tripstar.llm.piece_transducer import PieceTransducer, decode_pieces, encode_pieces
 from tripstar.llm.queries import tokenizer_path
 from tripstar.llm.token_counts import PrefixCounter, characters_within, prefix_tables, token_counts, tokens_before
@@ -134,3 +136,12 @@ def test_encode_and_decode_tables(spark):
     assert encoded.where("not restored").count() == 0
     assert {r["doc_id"]: r["text"] for r in decode_pieces(encoded, path).collect()} == {i: t or "" for i, t in texts.items()}
     assert encode_pieces(docs.limit(0), path).count() == 0
+
+
+def test_encoder_goes_with_its_broadcast(spark):
+    tokenizer = spark.sparkContext.broadcast(read("word_bpe_49k.json"))
+    encoder = weakref.ref(_encoder(tokenizer))
+    assert _encoder(tokenizer) is encoder()
+    del tokenizer
+    gc.collect()
+    assert encoder() is None

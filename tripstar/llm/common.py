@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.llm.bloom import marked_likely
@@ -13,6 +16,8 @@ _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _SLICE_BYTES = 1 << 20
+# Texts that go to a Python worker at once.
+BATCH_BYTES = 2 << 20
 _powers: dict[int, np.ndarray] = {}
 
 # Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -20,6 +25,24 @@ _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Python workers get about BATCH_BYTES at once, unless the session has a limit of its own.
+
+    Spark and the worker each hold several copies of a batch, in every task. With
+    Spark's usual limit of 64 MB they take a large part of an executor's memory.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and return the written table.
 
@@ -27,7 +50,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     executor repeats its own tasks and not the work before them.
     """
     path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

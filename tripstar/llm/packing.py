@@ -6,10 +6,11 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,9 +54,18 @@ class ChunkEncoder:
             yield b"".join(found)
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> ChunkEncoder:
-    return ChunkEncoder(tokenizer_json)
+_encoders: WeakKeyDictionary[Broadcast, ChunkEncoder] = WeakKeyDictionary()
+
+
+def _encoder(tokenizer: Broadcast) -> ChunkEncoder:
+    """The worker's encoder for a tokenizer.
+
+    Spark takes the broadcast from a worker that turns to other work; the encoder
+    and all that it remembers go with it.
+    """
+    if tokenizer not in _encoders:
+        _encoders[tokenizer] = ChunkEncoder(tokenizer.value)
+    return _encoders[tokenizer]
 
 
 def _pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
@@ -65,7 +75,7 @@ def _pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
     end, size = np.array([END_OF_TEXT], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer.value)
+        encoder = _encoder(tokenizer)
         for batch in batches:
             rows = []
             for row, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
@@ -141,7 +151,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENC
     ranked = pieces.withColumn("_nth", F.row_number().over(within) - 1).join(starts, ["length", "_part"]).withColumn("_rank", F.col("_before") + F.col("_nth"))
 
     histogram = {r["length"]: r["total"] for r in by_part.groupBy("length").agg(F.sum("count").alias("total")).collect()}
-    plan = spark.createDataFrame(plan_sequences(histogram, capacity), "length long, first long, ranks long, each long, sequence long, place long")
+    # As an Arrow table, the plan needs no Python workers of its own.
+    columns = np.array(plan_sequences(histogram, capacity), np.int64).reshape(-1, 6).T
+    plan = spark.createDataFrame(pa.table(list(map(pa.array, columns)), names=["length", "first", "ranks", "each", "sequence", "place"]))
     places = plan.groupBy("length").agg(F.sort_array(F.collect_list(F.struct("first", "ranks", "each", "sequence", "place"))).alias("_slots"))
     slot = F.element_at(F.filter("_slots", lambda s: (s["first"] <= F.col("_rank")) & (F.col("_rank") < s["first"] + s["ranks"])), 1)
     placed = ranked.join(F.broadcast(places), "length").withColumn("_slot", slot).withColumn("_at", F.col("_rank") - F.col("_slot.first"))
